@@ -1,0 +1,7 @@
+"""No streaming jobs.
+
+The returns pipeline is a daily full rebuild: a return that arrives weeks
+after its order changes the order's month, and the next rebuild picks it up.
+There is no watermark, window or state to keep between runs, so every job in
+this library is a bounded batch job (see ``rebound.plans``).
+"""
