@@ -57,7 +57,8 @@ def find_hot_keys(
     *,
     partitions: int | None = None,
     hot_share: float | None = None,
-    sample_rows: int = 2_000_000,
+    sample_rows: int | None = None,
+    total_rows: int | None = None,
     max_keys: int = 1000,
     seed: int = 17,
 ) -> dict[str, HotKeys]:
@@ -65,20 +66,24 @@ def find_hot_keys(
 
     A value is hot when its share of the rows is at least ``hot_share``,
     by default half an average partition (``0.5 / partitions``). Shares are
-    estimated on a Bernoulli sample of about ``sample_rows`` rows; at most
-    the ``max_keys`` heaviest values per column are returned. The number of
-    splits for a column is chosen so that its heaviest value is cut into
-    pieces of about half a partition, capped at ``partitions``.
-
-    Runs two small jobs: a row count and one aggregate over the sample of
-    all key columns together.
+    estimated on a Bernoulli sample of about ``sample_rows`` rows, by
+    default enough for a value at the threshold to be drawn about 400
+    times; at most the ``max_keys`` heaviest values per column are
+    returned. The number of splits for a column is chosen so that its
+    heaviest value is cut into pieces of about half a partition, capped at
+    ``partitions``.
+
+    Runs two small jobs: a row count (skipped when ``total_rows``, an upper
+    bound such as the unfiltered table's footer count, is given) and one
+    aggregate over the sample of all key columns together.
     """
     p = partitions or default_partitions(df)
     share = hot_share if hot_share is not None else 0.5 / p
-    total = df.count()
+    wanted = sample_rows if sample_rows is not None else max(20_000, int(400 / share))
+    total = total_rows if total_rows is not None else df.count()
     if total == 0:
         return {c: HotKeys() for c in columns}
-    fraction = min(1.0, sample_rows / total)
+    fraction = min(1.0, wanted / total)
     keys = df.select(*[F.col(c).cast("long").alias(c) for c in columns])
     sample = keys.sample(fraction=fraction, seed=seed) if fraction < 1.0 else keys
     expected = total * fraction

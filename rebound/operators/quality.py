@@ -165,7 +165,11 @@ def orphan_order_items(
     )
     if hot_keys is None:
         hot_keys = (
-            find_hot_keys(items, [c for c, _, _, _ in ITEM_REFERENCES]) if detect_skew else {}
+            find_hot_keys(
+                items, [c for c, _, _, _ in ITEM_REFERENCES], total_rows=order_items.count()
+            )
+            if detect_skew
+            else {}
         )
     others = {"customer_orders": customer_orders, "products": products, "users": users}
     flags = []

@@ -57,7 +57,11 @@ def stg_order_items(
         "user_id",
     )
     if hot_keys is None:
-        hot_keys = find_hot_keys(items, JOIN_KEYS) if detect_skew else {}
+        # The unfiltered count bounds the kept items and, on a Parquet
+        # source, is answered from file footers.
+        hot_keys = (
+            find_hot_keys(items, JOIN_KEYS, total_rows=order_items.count()) if detect_skew else {}
+        )
 
     o = orders.select(
         F.col("order_id").alias("_o_order_id"),
