@@ -117,6 +117,33 @@ def find_hot_keys(
     return out
 
 
+_HOT_KEY_CACHE: dict[tuple, dict[str, HotKeys]] = {}
+
+
+def cached_hot_keys(
+    df: DataFrame, columns: Sequence[str], *, source: DataFrame | None = None, **kwargs
+) -> dict[str, HotKeys]:
+    """``find_hot_keys``, remembered per set of input files.
+
+    Hot keys only balance the work; any set of them gives the same join
+    result, so reusing them for unchanged input files is always correct.
+    ``source`` (default ``df``) is the file-backed table whose files
+    identify the input; its row count bounds ``df``'s. DataFrames without
+    input files are not cached.
+    """
+    source = source if source is not None else df
+    files = tuple(sorted(source.inputFiles()))
+    p = kwargs.get("partitions") or default_partitions(df)
+    key = (files, tuple(columns), p, tuple(sorted(kwargs.items())))
+    if files and key in _HOT_KEY_CACHE:
+        return _HOT_KEY_CACHE[key]
+    kwargs.setdefault("total_rows", source.count())
+    found = find_hot_keys(df, columns, **kwargs)
+    if files:
+        _HOT_KEY_CACHE[key] = found
+    return found
+
+
 def spread_left_join(
     left: DataFrame,
     right: DataFrame,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rebound.functions.columns import KNOWN_STATUSES, trimmed_status
-from rebound.operators.joins import HotKeys, find_hot_keys, spread_left_join
+from rebound.operators.joins import HotKeys, cached_hot_keys, spread_left_join
 from rebound.schemas import SOURCE_KEYS
 
 # The item references checked against the other tables:
@@ -50,10 +50,6 @@ def is_bad_value(c: Column, current: T.DataType, wanted: str) -> Column:
     return F.lit(False)
 
 
-def _check(table: str, name: str, count: Column) -> tuple[str, str, Column]:
-    return table, name, count
-
-
 def _duplicate_rows(df: DataFrame, key: str) -> DataFrame:
     """One row: the number of rows whose non-NULL key occurs more than once."""
     per_key = df.where(F.col(key).isNotNull()).groupBy(key).count()
@@ -164,13 +160,8 @@ def orphan_order_items(
         F.col("id").alias("order_item_id"), "order_id", "product_id", "user_id"
     )
     if hot_keys is None:
-        hot_keys = (
-            find_hot_keys(
-                items, [c for c, _, _, _ in ITEM_REFERENCES], total_rows=order_items.count()
-            )
-            if detect_skew
-            else {}
-        )
+        columns = [c for c, _, _, _ in ITEM_REFERENCES]
+        hot_keys = cached_hot_keys(items, columns, source=order_items) if detect_skew else {}
     others = {"customer_orders": customer_orders, "products": products, "users": users}
     flags = []
     for column, other, other_key, _ in ITEM_REFERENCES:

@@ -18,7 +18,7 @@ from rebound.functions.columns import (
     round_money,
     utc_month_start,
 )
-from rebound.operators.joins import HotKeys, find_hot_keys, spread_left_join
+from rebound.operators.joins import HotKeys, cached_hot_keys, spread_left_join
 from rebound.schemas import FACT_COLUMNS
 
 JOIN_KEYS = ("order_id", "product_id", "user_id")
@@ -45,7 +45,9 @@ def stg_order_items(
     small enough by Spark's own size estimate is broadcast, otherwise both
     sides shuffle); hot and NULL keys are spread by ``spread_left_join``.
     ``hot_keys`` may be given; otherwise, with ``detect_skew``, they are
-    measured on the items with ``find_hot_keys`` (two small jobs).
+    measured on a sample of the items (``cached_hot_keys``: a footer row
+    count and one small aggregate, reused while the input files are the
+    same).
     """
     items = valid_items(order_items).select(
         F.col("id").alias("order_item_id"),
@@ -57,11 +59,7 @@ def stg_order_items(
         "user_id",
     )
     if hot_keys is None:
-        # The unfiltered count bounds the kept items and, on a Parquet
-        # source, is answered from file footers.
-        hot_keys = (
-            find_hot_keys(items, JOIN_KEYS, total_rows=order_items.count()) if detect_skew else {}
-        )
+        hot_keys = cached_hot_keys(items, JOIN_KEYS, source=order_items) if detect_skew else {}
 
     o = orders.select(
         F.col("order_id").alias("_o_order_id"),

@@ -190,9 +190,10 @@ def export_landing(spark: SparkSession, source_dir: str, store: TableStore) -> c
 
 def current_landing(store: TableStore) -> dict[str, str]:
     """The folders of the newest recorded landing export."""
+    entries = store.current_many(f"landing.{name}" for name in SOURCE_SCHEMAS)
     folders = {}
     for name in SOURCE_SCHEMAS:
-        entry = store.current(f"landing.{name}")
+        entry = entries.get(f"landing.{name}")
         if entry is None:
             raise LookupError(f"no landing export of {name} under {store.root}")
         folders[name] = entry.path

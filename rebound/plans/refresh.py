@@ -65,14 +65,18 @@ class _Run:
     def __init__(self, store: TableStore, run_id: str, done: dict[str, tuple[str, int]]):
         self.store, self.run_id, self.done = store, run_id, done
 
-    def step(self, name: str, produce: Callable[[str], int]) -> tuple[str, int]:
-        """Run ``produce(path)`` unless this run already finished ``name``."""
-        if name not in self.done:
-            path = self.store.new_folder("runs", self.run_id, name)
-            rows = produce(path)
-            self.store.append_log([(name, path, rows)], run_id=self.run_id, state=STEP)
-            self.done[name] = (path, rows)
-        return self.done[name]
+    def steps(self, produce: Mapping[str, Callable[[str], int]]) -> dict[str, tuple[str, int]]:
+        """Run ``produce[name](path)`` for every step this run has not yet
+        finished, then record the new ones in one log entry."""
+        new = []
+        for name, fn in produce.items():
+            if name not in self.done:
+                path = self.store.new_folder("runs", self.run_id, name)
+                new.append((name, path, fn(path)))
+        if new:
+            self.store.append_log(new, run_id=self.run_id, state=STEP)
+            self.done.update({n: (p, c) for n, p, c in new})
+        return {name: self.done[name] for name in produce}
 
     def commit(self, names: list[str]) -> DataFrame:
         items = [(n, *self.done[n]) for n in names]
@@ -103,25 +107,31 @@ def full_refresh(
     run_id, done = _resumable_run(store, prefix) if resume else (prefix + _stamp(), {})
     run = _Run(store, run_id, done)
 
-    raw_paths = {}
-    for name, df in sources.items():
-
-        def export(path: str, df=df) -> int:
+    def export(df: DataFrame) -> Callable[[str], int]:
+        def run_export(path: str) -> int:
             csv_io.export_csv(df, path, null_value=null_value)
             return df.count()
 
-        landing, _ = run.step(f"landing.{name}", export)
+        return run_export
+
+    landing = run.steps({f"landing.{n}": export(df) for n, df in sources.items()})
 
-        def load(path: str, name=name, landing=landing) -> int:
-            loaded = csv_io.load_csv(spark, landing, SOURCE_SCHEMAS[name], null_value=null_value)
+    def load(name: str) -> Callable[[str], int]:
+        folder = landing[f"landing.{name}"][0]
+
+        def run_load(path: str) -> int:
+            loaded = csv_io.load_csv(spark, folder, SOURCE_SCHEMAS[name], null_value=null_value)
             return _write(store, loaded, path)
 
-        raw_paths[name] = run.step(RAW_TABLES[name], load)[0]
+        return run_load
+
+    raw = run.steps({RAW_TABLES[n]: load(n) for n in sources})
+    raw_paths = {n: raw[RAW_TABLES[n]][0] for n in sources}
 
     def build_fact(path: str) -> int:
-        raw = {n: spark.read.schema(SOURCE_SCHEMAS[n]).parquet(p) for n, p in raw_paths.items()}
+        tables = {n: spark.read.schema(SOURCE_SCHEMAS[n]).parquet(p) for n, p in raw_paths.items()}
         fact = staging.stg_order_items(
-            raw["order_items"], raw["customer_orders"], raw["products"], raw["users"]
+            tables["order_items"], tables["customer_orders"], tables["products"], tables["users"]
         )
         return _write(
             store,
@@ -131,22 +141,19 @@ def full_refresh(
             options=layout.write_options(),
         )
 
-    fact_path, _ = run.step(FACT_TABLE, build_fact)
+    fact_path = run.steps({FACT_TABLE: build_fact})[FACT_TABLE][0]
     _mart_steps(run, store, layout.read_fact(spark, fact_path), min_items)
     return run.commit(list(RAW_TABLES.values()) + [FACT_TABLE] + MART_TABLES)
 
 
 def _mart_steps(run: _Run, store: TableStore, fact: DataFrame, min_items: int) -> None:
-    pending = [m for m in MART_TABLES if m not in run.done]
-    if not pending:
+    """Write the four marts from one grouping-sets pass over ``fact``."""
+    if all(m in run.done for m in MART_TABLES):
         return
-    groups_path, _ = run.step(
-        "work.mart_groups", lambda path: _write(store, marts.four_mart_groups(fact), path)
-    )
-    groups = store.spark.read.parquet(groups_path)
-    tables = marts.split_mart_groups(groups, min_items)
-    for name in pending:
-        run.step(name, lambda path, name=name: _write(store, tables[name], path))
+    groups_path = store.new_folder("runs", run.run_id, "work.mart_groups")
+    _write(store, marts.four_mart_groups(fact), groups_path)
+    tables = marts.split_mart_groups(store.spark.read.parquet(groups_path), min_items)
+    run.steps({m: (lambda path, m=m: _write(store, tables[m], path)) for m in MART_TABLES})
 
 
 def refresh_marts(spark: SparkSession, store: TableStore, *, min_items: int = 10) -> DataFrame:

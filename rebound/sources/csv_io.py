@@ -146,6 +146,10 @@ def load_csv(
     )
 
 
+# Above this many files the per-file header table is shuffled, not broadcast.
+BROADCAST_HEADER_FILES = 20_000
+
+
 def validate_csv_folder(
     spark: SparkSession,
     table_name: str,
@@ -162,9 +166,12 @@ def validate_csv_folder(
     names, in any order) and ``bad_values`` (non-NULL fields that do not
     parse as their column's type, read by each file's own header).
 
-    Files are parsed without a header so that each file's first row, its
-    header, can be told apart: one file is read by one task in order, so
-    the first row of a file is the one with the smallest row id.
+    Files are parsed without a header. A multi-line CSV file is not split,
+    so one task reads it start to end and row ids grow through it: a file's
+    header is its row with the smallest id. Headers are found with a per-file
+    aggregate (combined map-side) and joined back to the data rows by file;
+    that small table is broadcast when the file count, known from the
+    listing, is at most ``BROADCAST_HEADER_FILES``.
     """
     width = 2 * len(schema.fields) + 1
     raw_schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
@@ -172,54 +179,54 @@ def validate_csv_folder(
     reader = spark.read.schema(raw_schema)
     for k, v in opts.items():
         reader = reader.option(k, v)
-    rows = reader.csv(folder).select(
+    parsed = reader.csv(folder)
+    rows = parsed.select(
         F.col("_metadata.file_path").alias("file"),
         F.monotonically_increasing_id().alias("_row"),
         F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("fields"),
     )
-    first = rows.groupBy("file").agg(F.min("_row").alias("_row"))
-    headers = rows.join(first, ["file", "_row"], "left_semi").select(
-        "file", F.col("fields").alias("header")
+    headers = rows.groupBy("file").agg(
+        F.min("_row").alias("_first"), F.min_by("fields", "_row").alias("header")
     )
     names = sorted(f.name for f in schema.fields)
     header_names = F.array_sort(F.filter(F.col("header"), lambda x: x.isNotNull()))
-    per_file = headers.select(
-        "file",
-        "header",
-        (header_names == F.array(*[F.lit(n) for n in names])).alias("ok"),
-    )
+    headers = headers.withColumn("ok", header_names == F.array(*[F.lit(n) for n in names]))
+
+    files = len(parsed.inputFiles())
+    lookup = headers.select("file", "_first", "header")
+    if files <= BROADCAST_HEADER_FILES:
+        lookup = F.broadcast(lookup)
+    data = rows.join(lookup, "file").where(F.col("_row") != F.col("_first"))
+
     types = F.create_map(
         *[x for f in schema.fields for x in (F.lit(f.name), F.lit(f.dataType.simpleString()))]
     )
-    data = rows.join(first, ["file", "_row"], "left_anti").join(
-        per_file.select("file", "header"), "file"
-    )
 
     def bad(pair: Column) -> Column:
         value, wanted = pair["v"], F.element_at(types, pair["h"])
-        not_long = value.try_cast("bigint").isNull()
-        not_double = value.try_cast("double").isNull()
-        not_time = value.try_cast("timestamp").isNull()
         return value.isNotNull() & (
-            ((wanted == "bigint") & not_long)
-            | ((wanted == "double") & not_double)
-            | ((wanted == "timestamp") & not_time)
+            ((wanted == "bigint") & value.try_cast("bigint").isNull())
+            | ((wanted == "double") & value.try_cast("double").isNull())
+            | ((wanted == "timestamp") & value.try_cast("timestamp").isNull())
         )
 
     zipped = F.arrays_zip(F.col("header").alias("h"), F.col("fields").alias("v"))
     per_row = data.select(F.size(F.filter(zipped, bad)).alias("bad"))
-    row_count = per_row.agg(F.count(F.lit(1))).scalar()
-    bad_values = per_row.agg(F.coalesce(F.sum("bad"), F.lit(0))).scalar()
-    files = per_file.agg(
-        F.count(F.lit(1)).alias("file_count"),
+    counts = per_row.agg(
+        F.count(F.lit(1)).cast("long").alias("row_count"),
+        F.coalesce(F.sum("bad"), F.lit(0)).cast("long").alias("bad_values"),
+    )
+    file_report = headers.agg(
+        F.count(F.lit(1)).cast("long").alias("file_count"),
         F.coalesce(F.min(F.col("ok").cast("int")), F.lit(1)).alias("ok"),
     )
-    return files.select(
+    totals = counts.select(F.struct("row_count", "bad_values")).scalar()
+    return file_report.select(
         F.lit(table_name).alias("table_name"),
-        F.col("file_count").cast("long"),
-        row_count.cast("long").alias("row_count"),
+        "file_count",
+        totals.getField("row_count").alias("row_count"),
         (F.col("ok") == 1).alias("header_ok"),
-        bad_values.cast("long").alias("bad_values"),
+        totals.getField("bad_values").alias("bad_values"),
     )
 
 
