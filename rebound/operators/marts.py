@@ -180,6 +180,22 @@ MART_ORDER = {
 }
 
 
+def unordered_mart(name: str, fact: DataFrame, min_items: int = 10) -> DataFrame:
+    """One of the four stored marts without its final sort, for storing:
+    a stored table promises no row order, and ``MART_ORDER`` sorts it when
+    it is read back."""
+    keys = MART_KEYS[name]
+    source = with_month(fact) if keys == MONTH_KEYS else fact
+    grouped = group_raw(source, keys)
+    if name == "mart.return_trends":
+        return finish_return_trends(grouped)
+    if name == "mart.returns_by_category":
+        return finish_returns_by_category(grouped)
+    if name == "mart.high_return_skus":
+        return finish_high_return_skus(grouped, min_items)
+    return finish_top_returning_customers(grouped)
+
+
 def split_mart_groups(groups: DataFrame, min_items: int = 10) -> dict[str, DataFrame]:
     """The four marts from ``four_mart_groups`` output, unordered (a stored
     table promises no row order; ``MART_ORDER`` sorts one on reading)."""
@@ -210,6 +226,14 @@ def returns_by_country(fact: DataFrame) -> DataFrame:
     )
 
 
+def returns_by_brand(fact: DataFrame) -> DataFrame:
+    """Return rate, revenue lost and mean sale price per product brand
+    (exact text; NULL, from a NULL brand or an unknown product, is one
+    group). Ordered like ``returns_by_category``."""
+    out = finish_measures(group_raw(fact, ["brand"]), ["brand"], avg_price_name="avg_sale_price")
+    return out.orderBy(F.desc("return_rate_pct"), F.desc("total_returns"), F.asc_nulls_first("brand"))
+
+
 def returns_by_category_country(fact: DataFrame) -> DataFrame:
     """The same measures per (product category, customer country) pair
     present, the fact table's two cluster keys."""

@@ -32,12 +32,13 @@ def build_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return staging.stg_order_items(s["order_items"], s["customer_orders"], s["products"], s["users"])
 
 
-def _store_mart(spark: SparkSession, source_dir: str, name: str, mart: DataFrame, order) -> DataFrame:
-    """Store a mart as the current version of ``name``; return it as read
-    back, in the mart's order."""
-    store = source_store(spark, source_dir)
-    entry = store.save(mart, name)
-    return order(spark.read.parquet(entry.path))
+def _store_mart(spark: SparkSession, source_dir: str, name: str, min_items: int = 10) -> DataFrame:
+    """Build one of the four marts from the sources, store it as the current
+    version of ``name`` (unsorted: a stored table promises no order) and
+    return it as read back, in the mart's order."""
+    mart = marts.unordered_mart(name, build_fact(spark, source_dir), min_items)
+    entry = source_store(spark, source_dir).save(mart, name)
+    return marts.MART_ORDER[name](spark.read.parquet(entry.path))
 
 
 # -- the fact table and the four stored marts ----------------------------
@@ -48,43 +49,33 @@ def stg_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     sorted by category and country; returns the stored table."""
     store = source_store(spark, source_dir)
     fact = layout.clustered_fact(build_fact(spark, source_dir))
-    entry = store.save(fact, FACT_TABLE, partition_by=[FACT_PARTITION_COLUMN], options=layout.write_options())
+    entry = store.save(
+        fact, FACT_TABLE, partition_by=[FACT_PARTITION_COLUMN], options=layout.write_options()
+    )
     return layout.read_fact(spark, entry.path)
 
 
 def return_trends(spark: SparkSession, source_dir: str) -> DataFrame:
     """Return rate per order month; stored as ``mart.return_trends``."""
-    mart = marts.return_trends(build_fact(spark, source_dir))
-    return _store_mart(spark, source_dir, "mart.return_trends", mart, marts.order_return_trends)
+    return _store_mart(spark, source_dir, "mart.return_trends")
 
 
 def returns_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Return rate, revenue lost and mean price per category; stored as
     ``mart.returns_by_category``."""
-    mart = marts.returns_by_category(build_fact(spark, source_dir))
-    return _store_mart(
-        spark, source_dir, "mart.returns_by_category", mart, marts.order_returns_by_category
-    )
+    return _store_mart(spark, source_dir, "mart.returns_by_category")
 
 
 def high_return_skus(spark: SparkSession, source_dir: str, min_items: int = 10) -> DataFrame:
     """Return rate and revenue lost per product with at least ``min_items``
     items; stored as ``mart.high_return_skus``."""
-    mart = marts.high_return_skus(build_fact(spark, source_dir), min_items)
-    return _store_mart(spark, source_dir, "mart.high_return_skus", mart, marts.order_high_return_skus)
+    return _store_mart(spark, source_dir, "mart.high_return_skus", min_items)
 
 
 def top_returning_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Return rate and revenue lost per customer with a return; stored as
     ``mart.top_returning_customers``."""
-    mart = marts.top_returning_customers(build_fact(spark, source_dir))
-    return _store_mart(
-        spark,
-        source_dir,
-        "mart.top_returning_customers",
-        mart,
-        marts.order_top_returning_customers,
-    )
+    return _store_mart(spark, source_dir, "mart.top_returning_customers")
 
 
 # -- further reports over the fact table ---------------------------------
@@ -94,6 +85,10 @@ def returns_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.returns_by_country(build_fact(spark, source_dir))
 
 
+def returns_by_brand(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.returns_by_brand(build_fact(spark, source_dir))
+
+
 def returns_by_category_country(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.returns_by_category_country(build_fact(spark, source_dir))
 
