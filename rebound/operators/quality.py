@@ -50,24 +50,80 @@ def is_bad_value(c: Column, current: T.DataType, wanted: str) -> Column:
     return F.lit(False)
 
 
-def _duplicate_rows(df: DataFrame, key: str) -> DataFrame:
-    """One row: the number of rows whose non-NULL key occurs more than once."""
-    per_key = df.where(F.col(key).isNotNull()).groupBy(key).count()
-    return per_key.agg(
-        F.coalesce(F.sum(F.when(F.col("count") > 1, F.col("count"))), F.lit(0)).alias("v")
+def _table_checks(table: str, df: DataFrame) -> DataFrame:
+    """``null_id``, ``duplicate_id`` and the value checks of one table, from
+    one aggregate per key value (combined map-side, NULL keys one group)."""
+    key = F.col(SOURCE_KEYS[table])
+    values = [
+        (check, is_bad_value(F.col(column), df.schema[column].dataType, wanted))
+        for t, column, check, wanted in VALUE_CHECKS
+        if t == table
+    ]
+    per_key = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count_if(bad).alias(check) for check, bad in values]
+    )
+    n = F.col("_n")
+    totals = per_key.agg(
+        F.sum(F.when(key.isNull(), n)).alias("null_id"),
+        F.sum(F.when(key.isNotNull() & (n > 1), n)).alias("duplicate_id"),
+        *[F.sum(check).alias(check) for check, _ in values],
+    )
+    names = ["null_id", "duplicate_id", *[check for check, _ in values]]
+    return _as_rows(table, totals, names)
+
+
+def _as_rows(table: str, one_row: DataFrame, names: list[str]) -> DataFrame:
+    """Turn one row of named counts into (table_name, check_name, violations)."""
+    cells = [
+        F.struct(
+            F.lit(n).alias("check_name"),
+            F.coalesce(F.col(n), F.lit(0)).cast("long").alias("violations"),
+        )
+        for n in names
+    ]
+    return one_row.select(F.explode(F.array(*cells)).alias("c")).select(
+        F.lit(table).alias("table_name"), "c.check_name", "c.violations"
     )
 
 
-def _unmatched_rows(items: DataFrame, column: str, other: DataFrame, other_key: str) -> DataFrame:
-    """One row: item rows whose non-NULL ``column`` equals no key of ``other``.
+def _unmatched_references(items: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Item rows whose non-NULL reference equals no key of its table.
 
-    Items are first counted per key value (combined map-side), so the
-    anti join sees each value once, however hot it is.
+    One pass: every item becomes (reference, id) pairs for its order,
+    product and user ids; pairs are counted per value (combined map-side,
+    so a hot id becomes one partial row per task) and anti-joined once
+    against the referenced tables' keys tagged the same way.
     """
-    per_key = items.where(F.col(column).isNotNull()).groupBy(column).count()
-    keys = other.select(F.col(other_key).alias("_k"))
-    missing = per_key.join(keys, per_key[column] == keys["_k"], "left_anti")
-    return missing.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("v"))
+    refs = items.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("ref"), F.col(column).cast("long").alias("value"))
+                    for i, (column, _, _, _) in enumerate(ITEM_REFERENCES)
+                ]
+            )
+        ).alias("r")
+    ).select("r.ref", "r.value")
+    counted = refs.where(F.col("value").isNotNull()).groupBy("ref", "value").count()
+    keys = reduce(
+        DataFrame.unionByName,
+        [
+            tables[other].select(
+                F.lit(i).alias("_ref"), F.col(other_key).cast("long").alias("_value")
+            )
+            for i, (_, other, other_key, _) in enumerate(ITEM_REFERENCES)
+        ],
+    )
+    missing = counted.join(
+        keys,
+        (counted["ref"] == keys["_ref"]) & (counted["value"] == keys["_value"]),
+        "left_anti",
+    )
+    checks = [check for _, _, _, check in ITEM_REFERENCES]
+    totals = missing.agg(
+        *[F.sum(F.when(F.col("ref") == i, F.col("count"))).alias(c) for i, c in enumerate(checks)]
+    )
+    return _as_rows("order_items", totals, checks)
 
 
 def audit_sources(
@@ -79,7 +135,9 @@ def audit_sources(
     all: ``null_id`` and ``duplicate_id`` for every table (the key is ``id``,
     or ``order_id`` for orders; every row of a repeated key counts, exact
     copies included), the three unmatched references of order items, and
-    the non-finite or unparsable price and time values.
+    the non-finite or unparsable price and time values. Each table is read
+    once for its own checks; order items once more for their references,
+    and the other tables once more as join keys.
     """
     tables = {
         "order_items": order_items,
@@ -87,36 +145,9 @@ def audit_sources(
         "products": products,
         "users": users,
     }
-    parts: list[DataFrame] = []
-
-    def row(table: str, check: str, one_row: DataFrame) -> DataFrame:
-        return one_row.select(
-            F.lit(table).alias("table_name"),
-            F.lit(check).alias("check_name"),
-            F.col("v").cast("long").alias("violations"),
-        )
-
-    for table, df in tables.items():
-        key = SOURCE_KEYS[table]
-        scans = [F.count_if(F.col(key).isNull()).alias("null_id")]
-        for t, column, check, wanted in VALUE_CHECKS:
-            if t == table:
-                scans.append(
-                    F.count_if(is_bad_value(F.col(column), df.schema[column].dataType, wanted)).alias(
-                        check
-                    )
-                )
-        counted = df.agg(*scans)
-        for c in counted.columns:
-            parts.append(row(table, c, counted.select(F.col(c).alias("v"))))
-            if c == "null_id":
-                parts.append(row(table, "duplicate_id", _duplicate_rows(df, key)))
-        if table == "order_items":
-            for column, other, other_key, check in ITEM_REFERENCES:
-                parts.append(
-                    row(table, check, _unmatched_rows(df, column, tables[other], other_key))
-                )
-    return reduce(DataFrame.unionByName, parts)
+    parts = [_table_checks(name, df) for name, df in tables.items()]
+    parts.append(_unmatched_references(order_items, tables))
+    return reduce(DataFrame.unionByName, parts).orderBy("table_name", "check_name")
 
 
 def duplicate_source_keys(tables: dict[str, DataFrame]) -> DataFrame:
