@@ -37,25 +37,55 @@ def round_ratio(num: Column, den: Column) -> Column:
     return F.when(num < 0, -magnitude).otherwise(magnitude)
 
 
-def percentage(part: Column, whole: Column) -> Column:
-    """``100 * part / whole`` rounded to 2 decimals, half away from zero.
+def money(price: Column | str) -> Column:
+    """A price already rounded to cents, as an exact decimal."""
+    c = F.col(price) if isinstance(price, str) else price
+    return c.cast(MONEY)
+
+
+# -- aggregates (combine map-side) ----------------------------------------
+
+
+def count_items() -> Column:
+    """Fact rows in the group: items, cancelled ones included."""
+    return F.count(F.lit(1))
+
+
+def count_returns(flag: str = "is_returned") -> Column:
+    """Rows whose return flag is true; 0 when there are none."""
+    return F.count_if(F.col(flag))
 
-    NULL when ``whole`` is 0 or NULL.
+
+def revenue_lost(flag: str = "is_returned", price: str = "sale_price") -> Column:
+    """Exact sum of the rounded price over returned rows, as a decimal.
+
+    An unreturned row adds 0 and a NULL price adds nothing, so the sum is 0
+    for a group without returns and NULL only when every row is returned
+    with a NULL price.
     """
-    hundredths = round_ratio(part.cast("long") * 10000, whole)
-    return F.when(whole > 0, (hundredths / 100).cast("double"))
+    return F.sum(F.when(F.col(flag), money(price)).otherwise(F.lit(0).cast(MONEY)))
 
 
-def mean_cents(total_cents: Column, count: Column) -> Column:
-    """Mean of amounts given in cents, in currency units rounded to cents."""
-    cents = round_ratio(total_cents, count)
-    return F.when(count > 0, (cents / 100).cast("double"))
+def price_cents(price: str = "sale_price") -> Column:
+    """Sum of the rounded prices in cents, NULL prices skipped."""
+    return F.sum((money(price) * 100).cast("long"))
 
 
-def money(price: Column | str) -> Column:
-    """A price already rounded to cents, as an exact decimal."""
-    c = F.col(price) if isinstance(price, str) else price
-    return c.cast(MONEY)
+# -- measures derived from the aggregates ----------------------------------
+
+
+def return_rate(returns: Column, items: Column) -> Column:
+    """``100 * returns / items`` rounded to 2 decimals, half away from zero,
+    from the exact ratio. NULL when ``items`` is 0 or NULL."""
+    hundredths = round_ratio(returns.cast("long") * 10000, items)
+    return F.when(items > 0, (hundredths / 100).cast("double"))
+
+
+def avg_sale_price(total_cents: Column, priced: Column) -> Column:
+    """Mean of the non-NULL prices, from their sum in cents and their count,
+    rounded to cents half away from zero; NULL when there is no price."""
+    cents = round_ratio(total_cents, priced)
+    return F.when(priced > 0, (cents / 100).cast("double"))
 
 
 RAW = ["_n", "_k", "_lost", "_cents", "_priced"]
@@ -64,16 +94,15 @@ RAW = ["_n", "_k", "_lost", "_cents", "_priced"]
 def raw_aggregates(flag: str = "is_returned", price: str = "sale_price") -> list[Column]:
     """The additive aggregates every measure is derived from.
 
-    ``_n`` rows, ``_k`` flagged rows, ``_lost`` exact sum of flagged prices
-    (0 for an unflagged row), ``_cents`` sum of all prices in cents and
-    ``_priced`` the number of non-NULL prices. All combine map-side.
+    ``_n`` rows, ``_k`` flagged rows, ``_lost`` exact sum of flagged prices,
+    ``_cents`` sum of all prices in cents and ``_priced`` the number of
+    non-NULL prices.
     """
-    is_ret = F.col(flag)
     return [
-        F.count(F.lit(1)).alias("_n"),
-        F.count_if(is_ret).alias("_k"),
-        F.sum(F.when(is_ret, money(price)).otherwise(F.lit(0).cast(MONEY))).alias("_lost"),
-        F.sum((money(price) * 100).cast("long")).alias("_cents"),
+        count_items().alias("_n"),
+        count_returns(flag).alias("_k"),
+        revenue_lost(flag, price).alias("_lost"),
+        price_cents(price).alias("_cents"),
         F.count(F.col(price)).alias("_priced"),
     ]
 
@@ -102,11 +131,11 @@ def finish_measures(
     out = [F.col(k) for k in keys]
     out += [F.col("_n").alias(count_name), F.col("_k").alias(returns_name)]
     if rate_name:
-        out.append(percentage(F.col("_k"), F.col("_n")).alias(rate_name))
+        out.append(return_rate(F.col("_k"), F.col("_n")).alias(rate_name))
     if revenue_name:
         out.append(F.col("_lost").cast("double").alias(revenue_name))
     if avg_price_name:
-        out.append(mean_cents(F.col("_cents"), F.col("_priced")).alias(avg_price_name))
+        out.append(avg_sale_price(F.col("_cents"), F.col("_priced")).alias(avg_price_name))
     return grouped.select(*out)
 
 

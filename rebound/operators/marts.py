@@ -49,7 +49,8 @@ def finish_return_trends(grouped: DataFrame) -> DataFrame:
     )
 
 
-def order_return_trends(mart: DataFrame) -> DataFrame:
+def sort_by_month(mart: DataFrame) -> DataFrame:
+    """Month text ascending, NULL first; text order is chronological."""
     return mart.orderBy(F.asc_nulls_first("month"))
 
 
@@ -59,7 +60,7 @@ def return_trends(fact: DataFrame) -> DataFrame:
     Months without items are absent; the NULL month is one row. Ordered by
     month, NULL first (text order is also chronological).
     """
-    return order_return_trends(finish_return_trends(group_raw(with_month(fact), MONTH_KEYS)))
+    return sort_by_month(finish_return_trends(group_raw(with_month(fact), MONTH_KEYS)))
 
 
 # -- returns_by_category -------------------------------------------------
@@ -69,7 +70,8 @@ def finish_returns_by_category(grouped: DataFrame) -> DataFrame:
     return finish_measures(grouped, CATEGORY_KEYS, avg_price_name="avg_sale_price")
 
 
-def order_returns_by_category(mart: DataFrame) -> DataFrame:
+def sort_by_rate_returns(mart: DataFrame) -> DataFrame:
+    """Rate descending, then returns descending, then category."""
     return mart.orderBy(
         F.desc("return_rate_pct"), F.desc("total_returns"), F.asc_nulls_first("product_category")
     )
@@ -81,17 +83,28 @@ def returns_by_category(fact: DataFrame) -> DataFrame:
     Categories compare as exact text; NULL is one group. Ordered by rate,
     then returns, both descending, then category ascending with NULL first.
     """
-    return order_returns_by_category(finish_returns_by_category(group_raw(fact, CATEGORY_KEYS)))
+    return sort_by_rate_returns(finish_returns_by_category(group_raw(fact, CATEGORY_KEYS)))
 
 
 # -- high_return_skus ----------------------------------------------------
 
 
+def having_min_items(groups: DataFrame, min_items: int = 10) -> DataFrame:
+    """Groups with at least ``min_items`` items (inclusive)."""
+    return groups.where(F.col("total_orders") >= min_items)
+
+
+def having_any_return(groups: DataFrame) -> DataFrame:
+    """Groups with at least one returned item."""
+    return groups.where(F.col("total_returns") > 0)
+
+
 def finish_high_return_skus(grouped: DataFrame, min_items: int = 10) -> DataFrame:
-    return finish_measures(grouped, SKU_KEYS).where(F.col("total_orders") >= min_items)
+    return having_min_items(finish_measures(grouped, SKU_KEYS), min_items)
 
 
-def order_high_return_skus(mart: DataFrame) -> DataFrame:
+def sort_by_rate(mart: DataFrame) -> DataFrame:
+    """Rate descending, then product id and name ascending."""
     return mart.orderBy(
         F.desc("return_rate_pct"), F.asc_nulls_first("product_id"), F.asc_nulls_first("product_name")
     )
@@ -101,17 +114,19 @@ def high_return_skus(fact: DataFrame, min_items: int = 10) -> DataFrame:
     """Return rate and revenue lost per (product id, product name) with at
     least ``min_items`` items. There is no rate threshold, so products
     without returns stay. Ordered by rate descending, then id and name."""
-    return order_high_return_skus(finish_high_return_skus(group_raw(fact, SKU_KEYS), min_items))
+    return sort_by_rate(finish_high_return_skus(group_raw(fact, SKU_KEYS), min_items))
 
 
 # -- top_returning_customers ---------------------------------------------
 
 
 def finish_top_returning_customers(grouped: DataFrame) -> DataFrame:
-    return finish_measures(grouped, CUSTOMER_KEYS).where(F.col("total_returns") > 0)
+    return having_any_return(finish_measures(grouped, CUSTOMER_KEYS))
 
 
-def order_top_returning_customers(mart: DataFrame) -> DataFrame:
+def sort_by_rate_loss(mart: DataFrame) -> DataFrame:
+    """Rate descending, revenue lost descending with NULL last, then the
+    customer columns ascending."""
     return mart.orderBy(
         F.desc("return_rate_pct"),
         F.desc_nulls_last("revenue_lost"),
@@ -132,7 +147,7 @@ def top_returning_customers(fact: DataFrame) -> DataFrame:
     NULL names. No limit and no minimum volume. Ordered by rate descending,
     revenue lost descending with NULL last, then the customer columns.
     """
-    return order_top_returning_customers(
+    return sort_by_rate_loss(
         finish_top_returning_customers(group_raw(fact, CUSTOMER_KEYS))
     )
 
@@ -173,10 +188,10 @@ def four_mart_groups(fact: DataFrame) -> DataFrame:
 
 
 MART_ORDER = {
-    "mart.return_trends": order_return_trends,
-    "mart.returns_by_category": order_returns_by_category,
-    "mart.high_return_skus": order_high_return_skus,
-    "mart.top_returning_customers": order_top_returning_customers,
+    "mart.return_trends": sort_by_month,
+    "mart.returns_by_category": sort_by_rate_returns,
+    "mart.high_return_skus": sort_by_rate,
+    "mart.top_returning_customers": sort_by_rate_loss,
 }
 
 

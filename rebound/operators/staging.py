@@ -24,32 +24,14 @@ from rebound.schemas import FACT_COLUMNS
 JOIN_KEYS = ("order_id", "product_id", "user_id")
 
 
-def valid_items(order_items: DataFrame) -> DataFrame:
+def filter_valid_items(order_items: DataFrame) -> DataFrame:
     """Items the fact table keeps: every row whose id is not NULL."""
     return order_items.where(F.col("id").isNotNull())
 
 
-def stg_order_items(
-    order_items: DataFrame,
-    orders: DataFrame,
-    products: DataFrame,
-    users: DataFrame,
-    *,
-    hot_keys: dict[str, HotKeys] | None = None,
-    detect_skew: bool = True,
-) -> DataFrame:
-    """Build the fact table from the four source tables.
-
-    The three lookups are left joins on the item's ``order_id``,
-    ``product_id`` and ``user_id``. Join strategy is left to Spark (a side
-    small enough by Spark's own size estimate is broadcast, otherwise both
-    sides shuffle); hot and NULL keys are spread by ``spread_left_join``.
-    ``hot_keys`` may be given; otherwise, with ``detect_skew``, they are
-    measured on a sample of the items (``cached_hot_keys``: a footer row
-    count and one small aggregate, reused while the input files are the
-    same).
-    """
-    items = valid_items(order_items).select(
+def item_columns(order_items: DataFrame) -> DataFrame:
+    """Kept items with the item columns the fact table carries."""
+    return filter_valid_items(order_items).select(
         F.col("id").alias("order_item_id"),
         "order_id",
         "inventory_item_id",
@@ -58,14 +40,21 @@ def stg_order_items(
         F.col("sale_price").alias("_sale_price"),
         "user_id",
     )
-    if hot_keys is None:
-        hot_keys = cached_hot_keys(items, JOIN_KEYS, source=order_items) if detect_skew else {}
 
+
+def join_orders(items: DataFrame, orders: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Add the order's creation and return times (left join on order id)."""
     o = orders.select(
         F.col("order_id").alias("_o_order_id"),
         F.col("created_at").cast("timestamp").alias("order_date"),
         F.col("returned_at").cast("timestamp").alias("returned_date"),
     )
+    return spread_left_join(items, o, "order_id", "_o_order_id", hot)
+
+
+def join_products(items: DataFrame, products: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Add product name, category, brand and list price (left join on
+    product id)."""
     p = products.select(
         F.col("id").alias("_p_id"),
         F.col("name").alias("product_name"),
@@ -73,6 +62,12 @@ def stg_order_items(
         "brand",
         F.col("retail_price").alias("_retail_price"),
     )
+    return spread_left_join(items, p, "product_id", "_p_id", hot)
+
+
+def join_users(items: DataFrame, users: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Add the customer's names, city, country and gender (left join on the
+    item's user id)."""
     u = users.select(
         F.col("id").alias("_u_id"),
         "first_name",
@@ -81,11 +76,11 @@ def stg_order_items(
         F.col("country").alias("customer_country"),
         "gender",
     )
+    return spread_left_join(items, u, "user_id", "_u_id", hot)
 
-    joined = spread_left_join(items, o, "order_id", "_o_order_id", hot_keys.get("order_id"))
-    joined = spread_left_join(joined, p, "product_id", "_p_id", hot_keys.get("product_id"))
-    joined = spread_left_join(joined, u, "user_id", "_u_id", hot_keys.get("user_id"))
 
+def project_rename(joined: DataFrame) -> DataFrame:
+    """Pick, derive and order the 21 fact columns from the joined rows."""
     return joined.select(
         "order_item_id",
         "order_id",
@@ -109,3 +104,83 @@ def stg_order_items(
         "returned_date",
         utc_month_start("order_date").alias("order_month"),
     ).select(*FACT_COLUMNS)
+
+
+def stg_order_items(
+    order_items: DataFrame,
+    orders: DataFrame,
+    products: DataFrame,
+    users: DataFrame,
+    *,
+    hot_keys: dict[str, HotKeys] | None = None,
+    detect_skew: bool = True,
+) -> DataFrame:
+    """Build the fact table from the four source tables.
+
+    The three lookups are left joins on the item's ``order_id``,
+    ``product_id`` and ``user_id``. Join strategy is left to Spark (a side
+    small enough by Spark's own size estimate is broadcast, otherwise both
+    sides shuffle); hot and NULL keys are spread by ``spread_left_join``.
+    ``hot_keys`` may be given; otherwise, with ``detect_skew``, they are
+    measured on a sample of the items (``cached_hot_keys``: a footer row
+    count and one small aggregate, reused while the input files are the
+    same).
+    """
+    items = item_columns(order_items)
+    if hot_keys is None:
+        hot_keys = cached_hot_keys(items, JOIN_KEYS, source=order_items) if detect_skew else {}
+    joined = join_orders(items, orders, hot_keys.get("order_id"))
+    joined = join_products(joined, products, hot_keys.get("product_id"))
+    joined = join_users(joined, users, hot_keys.get("user_id"))
+    return project_rename(joined)
+
+
+# -- the building blocks on their own --------------------------------------
+
+
+def item_flags(order_items: DataFrame) -> DataFrame:
+    """Every item row with its id, status and both return flags."""
+    return order_items.select(
+        F.col("id").alias("order_item_id"),
+        F.col("status").alias("order_item_status"),
+        flag_returned("status").alias("is_returned"),
+        flag_cancelled("status").alias("is_cancelled"),
+    )
+
+
+def items_with_orders(order_items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Kept items and their order's creation and return times."""
+    items = item_columns(order_items)
+    hot = cached_hot_keys(items, ["order_id"], source=order_items)["order_id"]
+    return join_orders(items, orders, hot).select(
+        "order_item_id", "order_id", "order_date", "returned_date"
+    )
+
+
+def items_with_products(order_items: DataFrame, products: DataFrame) -> DataFrame:
+    """Kept items and their product's name, category, brand and list price."""
+    items = item_columns(order_items)
+    hot = cached_hot_keys(items, ["product_id"], source=order_items)["product_id"]
+    return join_products(items, products, hot).select(
+        "order_item_id",
+        "product_id",
+        "product_name",
+        "product_category",
+        "brand",
+        round_money("_retail_price").alias("retail_price"),
+    )
+
+
+def items_with_users(order_items: DataFrame, users: DataFrame) -> DataFrame:
+    """Kept items and their customer's names, city, country and gender."""
+    items = item_columns(order_items)
+    hot = cached_hot_keys(items, ["user_id"], source=order_items)["user_id"]
+    return join_users(items, users, hot).select(
+        "order_item_id",
+        "user_id",
+        "first_name",
+        "last_name",
+        "customer_city",
+        "customer_country",
+        "gender",
+    )

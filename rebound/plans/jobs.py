@@ -41,6 +41,44 @@ def _store_mart(spark: SparkSession, source_dir: str, name: str, min_items: int
     return marts.MART_ORDER[name](spark.read.parquet(entry.path))
 
 
+# -- building blocks of the fact table ------------------------------------
+
+
+def filter_valid_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order items with a non-NULL id, every column."""
+    return staging.filter_valid_items(read_sources(spark, source_dir)["order_items"])
+
+
+def flag_returned(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every item's id, status and exact-match return flag."""
+    flags = staging.item_flags(read_sources(spark, source_dir)["order_items"])
+    return flags.select("order_item_id", "order_item_status", "is_returned")
+
+
+def flag_cancelled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every item's id, status and exact-match cancellation flag."""
+    flags = staging.item_flags(read_sources(spark, source_dir)["order_items"])
+    return flags.select("order_item_id", "order_item_status", "is_cancelled")
+
+
+def join_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Kept items left-joined to their orders."""
+    s = read_sources(spark, source_dir)
+    return staging.items_with_orders(s["order_items"], s["customer_orders"])
+
+
+def join_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Kept items left-joined to their products."""
+    s = read_sources(spark, source_dir)
+    return staging.items_with_products(s["order_items"], s["products"])
+
+
+def join_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Kept items left-joined to their customers' accounts."""
+    s = read_sources(spark, source_dir)
+    return staging.items_with_users(s["order_items"], s["users"])
+
+
 # -- the fact table and the four stored marts ----------------------------
 
 
