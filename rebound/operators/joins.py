@@ -118,6 +118,7 @@ def find_hot_keys(
 
 
 _HOT_KEY_CACHE: dict[tuple, dict[str, HotKeys]] = {}
+_HOT_KEY_CACHE_SIZE = 64
 
 
 def cached_hot_keys(
@@ -140,6 +141,8 @@ def cached_hot_keys(
     kwargs.setdefault("total_rows", source.count())
     found = find_hot_keys(df, columns, **kwargs)
     if files:
+        if len(_HOT_KEY_CACHE) >= _HOT_KEY_CACHE_SIZE:
+            _HOT_KEY_CACHE.pop(next(iter(_HOT_KEY_CACHE)))
         _HOT_KEY_CACHE[key] = found
     return found
 

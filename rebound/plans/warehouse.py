@@ -5,9 +5,9 @@ table named ``<table>.parquet`` (a file or a folder of part files).
 
 Stored tables go to a ``TableStore`` under the warehouse root: the session
 setting ``spark.rebound.warehouse.dir`` if present, otherwise a ``rebound``
-folder inside the cluster's shared ``spark.checkpoint.dir``. Each source
-folder gets its own store below that root, so jobs over different sources
-never see each other's tables.
+folder inside the cluster's shared ``spark.checkpoint.dir``, otherwise one
+inside Spark's table warehouse. Each source folder gets its own store below
+that root, so jobs over different sources never see each other's tables.
 """
 
 from __future__ import annotations
@@ -30,15 +30,18 @@ def read_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 def warehouse_root(spark: SparkSession) -> str:
+    """Root folder for stored tables, from the session's settings.
+
+    ``spark.rebound.warehouse.dir`` if set; else ``rebound`` inside the
+    shared ``spark.checkpoint.dir``; else ``rebound`` inside Spark's own
+    table warehouse, ``spark.sql.warehouse.dir``.
+    """
     root = spark.conf.get(WAREHOUSE_CONF, None)
     if root:
         return root.rstrip("/")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        raise RuntimeError(
-            f"no place to store tables: set {WAREHOUSE_CONF} or spark.checkpoint.dir "
-            "to a folder every executor can reach"
-        )
+        shared = spark.conf.get("spark.sql.warehouse.dir")
     return shared.rstrip("/") + "/rebound"
 
 

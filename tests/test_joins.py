@@ -57,3 +57,32 @@ def test_no_hot_keys_is_a_plain_join(spark):
     spread = spread_left_join(left, right, "k", "rk", HotKeys())
     assert "_join_salt" not in spread.columns
     assert _multiset(spread) == _multiset(left.join(right, left["k"] == right["rk"], "left"))
+
+
+def test_third_of_rows_on_one_key_is_split_across_tasks(spark):
+    """With a sort-merge join, a key holding a third of the rows lands in one
+    task; the spread join cuts it into pieces of about half a partition."""
+    from pyspark.sql import functions as F
+
+    rows = [(i, 7 if i % 3 == 0 else i, "p") for i in range(6000)]
+    left = spark.createDataFrame(rows, "lid bigint, k bigint, payload string")
+    right = spark.createDataFrame([(i, "x") for i in range(6000)], "rk bigint, attr string")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        hot = find_hot_keys(left, ["k"], partitions=8)["k"]
+        assert hot.values == (7,)
+
+        def largest_task_share(df):
+            sizes = df.groupBy(F.spark_partition_id().alias("p")).count().collect()
+            return max(r["count"] for r in sizes) / 6000
+
+        plain = left.join(right, left["k"] == right["rk"], "left")
+        spread = spread_left_join(left, right, "k", "rk", hot)
+        assert largest_task_share(plain) >= 1 / 3
+        assert largest_task_share(spread) < 0.2
+        assert _multiset(spread) == _multiset(plain)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
