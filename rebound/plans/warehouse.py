@@ -47,6 +47,9 @@ def warehouse_root(spark: SparkSession) -> str:
 
 def source_store(spark: SparkSession, source_dir: str) -> TableStore:
     """The table store that belongs to one source folder."""
-    name = os.path.basename(source_dir.rstrip("/")) or "sources"
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    location = source_dir.rstrip("/")
+    if "://" not in location:
+        location = os.path.abspath(location)
+    name = location.rsplit("/", 1)[-1] or "sources"
+    digest = hashlib.sha1(location.encode()).hexdigest()[:12]
     return TableStore(spark, f"{warehouse_root(spark)}/{name}-{digest}")
