@@ -149,3 +149,20 @@ def test_category_country_scan_pushes_filters(spark, scratch_dir, tables):  # no
     plan = _plan(scan)
     assert "EqualTo(product_category,Tops)" in plan and "EqualTo(customer_country,Brazil)" in plan
     assert scan.count() == 9
+
+
+def test_log_snapshots_keep_current_tables(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "wh")
+    store = TableStore(spark, root, snapshot_every=3, snapshot_lag=0)
+    for i in range(4):
+        store.save(spark.createDataFrame([(i,)], "x bigint"), "mart.a")
+    store.append_log([("staging.f", "/nowhere/f", 7)], run_id="unfinished", state="step")
+    store.save(spark.createDataFrame([(9,)], "x bigint"), "mart.b")
+    assert glob.glob(os.path.join(root, "_snapshots", "*", "*.parquet"))
+    assert [r.x for r in store.read("mart.a").collect()] == [3]
+    assert [r.x for r in store.read("mart.b").collect()] == [9]
+    steps = [e for e in store.log() if e.state == "step"]
+    assert [(e.run_id, e.table_name) for e in steps] == [("unfinished", "staging.f")]
+    # A fresh store over the same folder sees the same tables.
+    again = TableStore(spark, root)
+    assert again.current("mart.a") == store.current("mart.a")
