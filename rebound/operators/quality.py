@@ -175,6 +175,21 @@ def duplicate_source_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).orderBy("table_name", "key_value")
 
 
+# Unmatched-value sets up to this many values are broadcast to every task
+# (8 bytes a value, well under Spark's broadcast limits); larger ones are
+# joined with a shuffle.
+BROADCAST_MISSING_VALUES = 2_000_000
+
+
+def unmatched_values(items: DataFrame, column: str, other: DataFrame, other_key: str) -> DataFrame:
+    """Distinct non-NULL values of ``items[column]`` that equal no key of
+    ``other``. The distinct is combined map-side, so a hot value costs one
+    row per task."""
+    values = items.select(F.col(column).alias("_value")).where(F.col("_value").isNotNull()).distinct()
+    keys = other.select(F.col(other_key).alias("_k"))
+    return values.join(keys, values["_value"] == keys["_k"], "left_anti")
+
+
 def orphan_order_items(
     order_items: DataFrame,
     customer_orders: DataFrame,
@@ -183,35 +198,41 @@ def orphan_order_items(
     *,
     hot_keys: dict[str, HotKeys] | None = None,
     detect_skew: bool = True,
+    broadcast_limit: int = BROADCAST_MISSING_VALUES,
 ) -> DataFrame:
     """Quarantine list: items (non-NULL id) with a reference that matches
     nothing. One output row per such input row, repeats kept; each
-    ``missing_*`` flag is true when that key is non-NULL and unmatched."""
+    ``missing_*`` flag is true when that key is non-NULL and unmatched.
+
+    For each reference the unmatched values are found first (one column,
+    distinct, anti join) and counted. A set of at most ``broadcast_limit``
+    values is broadcast, so the items are flagged in one pass without a
+    shuffle; a larger set is joined with the salted shuffle join of
+    ``operators.joins``.
+    """
     items = order_items.where(F.col("id").isNotNull()).select(
         F.col("id").alias("order_item_id"), "order_id", "product_id", "user_id"
     )
-    if hot_keys is None:
-        columns = [c for c, _, _, _ in ITEM_REFERENCES]
-        hot_keys = cached_hot_keys(items, columns, source=order_items) if detect_skew else {}
     others = {"customer_orders": customer_orders, "products": products, "users": users}
     flags = []
     for column, other, other_key, _ in ITEM_REFERENCES:
-        marker = f"_has_{column}"
-        known = (
-            others[other]
-            .select(F.col(other_key).alias(f"_k_{column}"))
-            .where(F.col(f"_k_{column}").isNotNull())
-            .distinct()
-            .withColumn(marker, F.lit(True))
+        marker = f"_missing_{column}"
+        missing = unmatched_values(items, column, others[other], other_key).select(
+            F.col("_value").alias(f"_m_{column}"), F.lit(True).alias(marker)
         )
-        items = spread_left_join(items, known, column, f"_k_{column}", hot_keys.get(column)).drop(
-            f"_k_{column}"
-        )
-        flags.append(
-            (F.col(column).isNotNull() & F.col(marker).isNull()).alias(
-                "missing_" + column.replace("_id", "")
+        if missing.count() <= broadcast_limit:
+            items = items.join(
+                F.broadcast(missing), items[column] == missing[f"_m_{column}"], "left"
             )
-        )
+        else:
+            if hot_keys is None:
+                columns = [c for c, _, _, _ in ITEM_REFERENCES]
+                hot_keys = (
+                    cached_hot_keys(items, columns, source=order_items) if detect_skew else {}
+                )
+            items = spread_left_join(items, missing, column, f"_m_{column}", hot_keys.get(column))
+        items = items.drop(f"_m_{column}")
+        flags.append(F.coalesce(F.col(marker), F.lit(False)).alias("missing_" + column.replace("_id", "")))
     out = items.select("order_item_id", "order_id", "product_id", "user_id", *flags)
     return out.where(F.col("missing_order") | F.col("missing_product") | F.col("missing_user"))
 

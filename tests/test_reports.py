@@ -179,3 +179,35 @@ def test_duplicate_keys_tell_copies_from_versions(spark):
     )
     got = rows(quality.duplicate_source_keys({"products": products}))
     assert got == [("products", 1, 2, 1), ("products", 2, 3, 2)]
+
+
+def test_orphan_items_same_with_broadcast_or_shuffle(spark):
+    from collections import Counter
+
+    items = spark.createDataFrame(
+        [
+            (1, 10, 1, 100),
+            (1, 10, 1, 100),
+            (2, 99, 1, 100),
+            (3, 10, 7, 100),
+            (4, 10, 1, 555),
+            (5, None, None, None),
+            (None, 99, 7, 555),
+            (6, 98, 8, 556),
+        ],
+        "id bigint, order_id bigint, product_id bigint, user_id bigint",
+    )
+    orders = spark.createDataFrame([(10,), (10,), (None,)], "order_id bigint")
+    products = spark.createDataFrame([(1,)], "id bigint")
+    users = spark.createDataFrame([(100,)], "id bigint")
+    expected = Counter(
+        [
+            (2, 99, 1, 100, True, False, False),
+            (3, 10, 7, 100, False, True, False),
+            (4, 10, 1, 555, False, False, True),
+            (6, 98, 8, 556, True, True, True),
+        ]
+    )
+    for limit in (0, 1_000):
+        got = quality.orphan_order_items(items, orders, products, users, broadcast_limit=limit)
+        assert Counter(tuple(r) for r in got.collect()) == expected, limit
