@@ -39,3 +39,11 @@ def spark():
 def scratch_dir():
     """A new folder for one test's own files."""
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+@pytest.fixture()
+def tables(spark):
+    """The small shop of ``tests/shop_fixture.py``: items, orders, products, users."""
+    from tests.shop_fixture import shop_tables
+
+    return shop_tables(spark)

@@ -17,8 +17,6 @@ from rebound.schemas import FACT, FACT_CLUSTER_COLUMNS, FACT_PARTITION_COLUMN
 from rebound.sources import csv_io, layout
 from rebound.sources.store import TableStore
 
-from tests.test_fixture import tables  # noqa: F401  (fixture)
-
 TEXT_SCHEMA = "id bigint, name string, price double, at timestamp, code string"
 
 # Awkward text that must survive the CSV round trip unchanged.
@@ -107,7 +105,7 @@ def test_store_replaces_only_after_success(spark, scratch_dir):
     assert [r.x for r in store.read("mart.t").collect()] == [3]
 
 
-def test_fact_layout_partitions_and_sorts(spark, scratch_dir, tables):  # noqa: F811
+def test_fact_layout_partitions_and_sorts(spark, scratch_dir, tables):
     fact = staging.stg_order_items(*tables)
     path = os.path.join(scratch_dir, "fact")
     layout.clustered_fact(fact).write.partitionBy(FACT_PARTITION_COLUMN).parquet(path)
@@ -123,14 +121,14 @@ def test_fact_layout_partitions_and_sorts(spark, scratch_dir, tables):  # noqa:
     assert _multiset(back) == _multiset(fact)
 
 
-def test_empty_fact_reads_as_zero_rows(spark, scratch_dir, tables):  # noqa: F811
+def test_empty_fact_reads_as_zero_rows(spark, scratch_dir, tables):
     fact = staging.stg_order_items(*tables, detect_skew=False).where("false")
     path = os.path.join(scratch_dir, "fact")
     layout.clustered_fact(fact).write.partitionBy(FACT_PARTITION_COLUMN).parquet(path)
     assert layout.read_fact(spark, path).count() == 0
 
 
-def test_month_scan_prunes_partitions(spark, scratch_dir, tables):  # noqa: F811
+def test_month_scan_prunes_partitions(spark, scratch_dir, tables):
     fact = staging.stg_order_items(*tables)
     path = os.path.join(scratch_dir, "fact")
     layout.clustered_fact(fact).write.partitionBy(FACT_PARTITION_COLUMN).parquet(path)
@@ -141,7 +139,7 @@ def test_month_scan_prunes_partitions(spark, scratch_dir, tables):  # noqa: F811
     assert read and all("2024-01-01" not in f and "__HIVE_DEFAULT" not in f for f in read)
 
 
-def test_category_country_scan_pushes_filters(spark, scratch_dir, tables):  # noqa: F811
+def test_category_country_scan_pushes_filters(spark, scratch_dir, tables):
     fact = staging.stg_order_items(*tables)
     path = os.path.join(scratch_dir, "fact")
     layout.clustered_fact(fact).write.partitionBy(FACT_PARTITION_COLUMN).parquet(path)
