@@ -19,7 +19,7 @@ from rebound.sources.store import TableStore
 
 TEXT_SCHEMA = "id bigint, name string, price double, at timestamp, code string"
 
-# Awkward text that must survive the CSV round trip unchanged.
+# Awkward text, made up for the test, that must survive the CSV round trip unchanged.
 AWKWARD = [
     (1, 'a, "b"', 1.5, dt.datetime(2024, 1, 31, 23, 59, 59, 123456), "007"),
     (2, "line one\nline two", -0.0, None, "0"),
@@ -80,7 +80,7 @@ def test_validate_folder_counts_rows_headers_and_bad_values(spark, scratch_dir):
     assert report.header_ok is True
     assert report.bad_values == 0
 
-    # A stray file with another table's header and an unparsable price.
+    # A stray file with another table's header and an unparsable price, made up for the test.
     stray = spark.createDataFrame([("z", "q")], "other string, price string")
     csv_io.export_csv(stray, os.path.join(scratch_dir, "stray"))
     for f in glob.glob(os.path.join(scratch_dir, "stray", "*.csv")):
