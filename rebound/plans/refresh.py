@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,15 +68,29 @@ class _Run:
 
     def steps(self, produce: Mapping[str, Callable[[str], int]]) -> dict[str, tuple[str, int]]:
         """Run ``produce[name](path)`` for every step this run has not yet
-        finished, then record the new ones in one log entry."""
-        new = []
-        for name, fn in produce.items():
-            if name not in self.done:
-                path = self.store.new_folder("runs", self.run_id, name)
-                new.append((name, path, fn(path)))
-        if new:
-            self.store.append_log(new, run_id=self.run_id, state=STEP)
-            self.done.update({n: (p, c) for n, p, c in new})
+        finished, then record the finished ones in one log entry.
+
+        The steps of one call are independent, so they are submitted as
+        concurrent Spark jobs: a small table's job does not wait for a large
+        one's. If a step fails, the others still finish and are recorded
+        (a resumed run reuses them) before the error is raised.
+        """
+        todo = {name: fn for name, fn in produce.items() if name not in self.done}
+        if todo:
+            paths = {name: self.store.new_folder("runs", self.run_id, name) for name in todo}
+            with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+                futures = {name: pool.submit(fn, paths[name]) for name, fn in todo.items()}
+            finished, error = [], None
+            for name, future in futures.items():
+                try:
+                    finished.append((name, paths[name], future.result()))
+                except BaseException as exc:
+                    error = error or exc
+            if finished:
+                self.store.append_log(finished, run_id=self.run_id, state=STEP)
+                self.done.update({n: (p, c) for n, p, c in finished})
+            if error is not None:
+                raise error
         return {name: self.done[name] for name in produce}
 
     def commit(self, names: list[str]) -> DataFrame:
