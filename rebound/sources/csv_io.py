@@ -15,6 +15,7 @@ rather than becoming NULL.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -98,12 +99,17 @@ def export_tables(
     Row counts are those of the exported DataFrames; nothing is cleaned or
     deduplicated.
     """
-    folders, counts = {}, {}
-    for name, df in tables.items():
-        folder = f"{root.rstrip('/')}/{name}"
-        export_csv(df, folder, null_value=null_value)
-        folders[name] = folder
-        counts[name] = df.count()
+    folders = {name: f"{root.rstrip('/')}/{name}" for name in tables}
+
+    def run(name: str) -> int:
+        export_csv(tables[name], folders[name], null_value=null_value)
+        return tables[name].count()
+
+    # One Spark job per table, submitted together so small tables do not
+    # wait behind large ones.
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        futures = {name: pool.submit(run, name) for name in tables}
+    counts = {name: f.result() for name, f in futures.items()}
     return Export(folders, counts)
 
 
