@@ -20,15 +20,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rebound.operators import marts, quality, reports, staging
 from rebound.plans import refresh
-from rebound.plans.warehouse import read_sources, source_store
+from rebound.plans.warehouse import read_sources, source_fingerprint, source_store
 from rebound.schemas import FACT_PARTITION_COLUMN, FACT_TABLE, RAW_TABLES, SOURCE_SCHEMAS
 from rebound.sources import csv_io, layout
 from rebound.sources.store import TableStore
 
 
 def build_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The fact table of ``source_dir``'s tables, as a lazy DataFrame."""
+    """The fact table of ``source_dir``'s tables.
+
+    When the source folder's store holds a fact table committed from these
+    very input files (same fingerprint), that stored table is read: the same
+    rows, from one pruned columnar scan instead of three joins. Otherwise
+    the fact is built from the sources within the caller's plan.
+    """
     s = read_sources(spark, source_dir)
+    stored = source_store(spark, source_dir).current(FACT_TABLE)
+    if stored is not None and f"-{source_fingerprint(s)}-" in f"-{stored.run_id}-":
+        return layout.read_fact(spark, stored.path)
     return staging.stg_order_items(s["order_items"], s["customer_orders"], s["products"], s["users"])
 
 
@@ -86,9 +95,14 @@ def stg_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the fact table and store it partitioned by order month and
     sorted by category and country; returns the stored table."""
     store = source_store(spark, source_dir)
-    fact = layout.clustered_fact(build_fact(spark, source_dir))
+    s = read_sources(spark, source_dir)
+    fact = staging.stg_order_items(s["order_items"], s["customer_orders"], s["products"], s["users"])
     entry = store.save(
-        fact, FACT_TABLE, partition_by=[FACT_PARTITION_COLUMN], options=layout.write_options()
+        layout.clustered_fact(fact),
+        FACT_TABLE,
+        partition_by=[FACT_PARTITION_COLUMN],
+        options=layout.write_options(),
+        label=f"fact-{source_fingerprint(s)}",
     )
     return layout.read_fact(spark, entry.path)
 

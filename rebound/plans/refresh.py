@@ -35,20 +35,11 @@ from rebound.schemas import (
     RAW_TABLES,
     SOURCE_SCHEMAS,
 )
+from rebound.plans.warehouse import source_fingerprint
 from rebound.sources import csv_io, layout
 from rebound.sources.store import COMMITTED, STEP, TableStore, _stamp
 
 
-def _fingerprint(sources: Mapping[str, DataFrame], extra: str = "") -> str:
-    """Identifies a run's inputs: the files each source reads, plus options."""
-    h = hashlib.sha1(extra.encode())
-    for name in sorted(sources):
-        h.update(name.encode())
-        for f in sorted(sources[name].inputFiles()):
-            h.update(f.encode())
-    return h.hexdigest()[:16]
-
-
 def _resumable_run(store: TableStore, prefix: str) -> tuple[str, dict[str, tuple[str, int]]]:
     """The newest unfinished run with this prefix and its finished steps, or
     a new run id."""
@@ -118,7 +109,8 @@ def full_refresh(
 
     Returns ``(table_name, row_count)`` for the nine stored tables.
     """
-    prefix = "refresh-" + _fingerprint(sources, f"{min_items}|{null_value}") + "-"
+    options = hashlib.sha1(f"{min_items}|{null_value}".encode()).hexdigest()[:8]
+    prefix = f"refresh-{source_fingerprint(sources)}-{options}-"
     run_id, done = _resumable_run(store, prefix) if resume else (prefix + _stamp(), {})
     run = _Run(store, run_id, done)
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,3 +54,17 @@ def source_store(spark: SparkSession, source_dir: str) -> TableStore:
     name = location.rsplit("/", 1)[-1] or "sources"
     digest = hashlib.sha1(location.encode()).hexdigest()[:12]
     return TableStore(spark, f"{warehouse_root(spark)}/{name}-{digest}")
+
+
+def source_fingerprint(sources: Mapping[str, DataFrame]) -> str:
+    """Identifies a set of inputs by the files each source reads.
+
+    Spark writes every new version of a dataset under new file names, so
+    equal fingerprints mean equal inputs.
+    """
+    h = hashlib.sha1()
+    for name in sorted(sources):
+        h.update(name.encode())
+        for f in sorted(sources[name].inputFiles()):
+            h.update(f.encode())
+    return h.hexdigest()[:16]
