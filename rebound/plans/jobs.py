@@ -226,15 +226,39 @@ def export_source_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def export_landing(spark: SparkSession, source_dir: str, store: TableStore) -> csv_io.Export:
+    """Export the four tables into a new landing folder and record it."""
+    sources = read_sources(spark, source_dir)
     root = store.new_folder("landing")
-    export = csv_io.export_tables(read_sources(spark, source_dir), root)
+    export = csv_io.export_tables(sources, root)
     store.append_log(
         [(f"landing.{n}", export.folders[n], export.row_counts[n]) for n in export.folders],
-        run_id="export-" + root.rsplit("/", 1)[-1],
+        run_id=f"export-{source_fingerprint(sources)}-" + root.rsplit("/", 1)[-1],
     )
     return export
 
 
+def ensure_landing(spark: SparkSession, source_dir: str) -> dict[str, str]:
+    """The current landing folders if they were exported from these very
+    input files; otherwise a new export's folders."""
+    store = source_store(spark, source_dir)
+    marker = f"-{source_fingerprint(read_sources(spark, source_dir))}-"
+    entries = store.current_many(f"landing.{name}" for name in SOURCE_SCHEMAS)
+    if len(entries) == len(SOURCE_SCHEMAS) and all(marker in e.run_id for e in entries.values()):
+        return {name: entries[f"landing.{name}"].path for name in SOURCE_SCHEMAS}
+    return export_landing(spark, source_dir, store).folders
+
+
+def ensure_fact_table(spark: SparkSession, source_dir: str) -> str:
+    """The path of a stored fact table built from these very input files,
+    building and storing one first if there is none."""
+    stored = source_store(spark, source_dir).current(FACT_TABLE)
+    fingerprint = source_fingerprint(read_sources(spark, source_dir))
+    if stored is None or f"-{fingerprint}-" not in f"-{stored.run_id}-":
+        stg_order_items(spark, source_dir)
+        stored = source_store(spark, source_dir).current(FACT_TABLE)
+    return stored.path
+
+
 def current_landing(store: TableStore) -> dict[str, str]:
     """The folders of the newest recorded landing export."""
     entries = store.current_many(f"landing.{name}" for name in SOURCE_SCHEMAS)

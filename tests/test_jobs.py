@@ -34,3 +34,14 @@ def test_reports_reuse_the_stored_fact(spark):
     assert "stg_order_items" in plan
     assert "Join" not in plan
     assert Counter(tuple(r) for r in report.collect()) == expected
+
+
+def test_landing_and_fact_are_reused_for_the_same_inputs(spark):
+    src = data_dir("odd")
+    first = jobs.ensure_landing(spark, src)
+    assert jobs.ensure_landing(spark, src) == first
+    fact_path = jobs.ensure_fact_table(spark, src)
+    assert jobs.ensure_fact_table(spark, src) == fact_path
+    loaded = jobs.load_landing_table(spark, src, "products")
+    source = read_sources(spark, src)["products"].select(*loaded.columns)
+    assert Counter(tuple(r) for r in loaded.collect()) == Counter(tuple(r) for r in source.collect())
