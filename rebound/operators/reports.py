@@ -114,21 +114,28 @@ def top_customers_by_returns(customers: DataFrame, k: int = 10) -> DataFrame:
     ).limit(k)
 
 
-def unusual_returners(customers: DataFrame, min_items: int = 5, z: float = 2.0) -> DataFrame:
+def overall_return_rate(fact: DataFrame) -> Column:
+    """Returned fact rows over all fact rows, as a scalar subquery: one
+    global aggregate over the ``is_returned`` column, combined map-side."""
+    return fact.agg(
+        (F.count_if("is_returned").cast("double") / F.count(F.lit(1)).cast("double")).alias("p")
+    ).scalar()
+
+
+def unusual_returners(
+    customers: DataFrame, p: Column | float, min_items: int = 5, z: float = 2.0
+) -> DataFrame:
     """Customers whose return count is improbably high.
 
-    ``customers`` holds the return measures of every customer, those without
-    returns included (``marts.customer_returns``). The overall return rate
-    ``p`` is their total returns over their total items, which is the rate
-    over all fact rows; it enters the plan as a scalar subquery over the
-    same aggregate, not as a join. For a customer with a return,
+    ``customers`` holds the return measures per customer
+    (``marts.customer_returns``) and ``p`` is the overall return rate over
+    all fact rows, customers without returns included
+    (``overall_return_rate``). For a customer with a return,
     ``n >= min_items`` items and ``r`` returns,
     ``z_score = (r - n p) / sqrt(n p (1 - p))`` on unrounded values; rows
     with ``z_score >= z`` are kept. When ``p`` is 0 or 1 there are none.
     """
-    p = customers.agg(
-        (F.sum("total_returns").cast("double") / F.sum("total_orders").cast("double")).alias("p")
-    ).scalar()
+    p = p if isinstance(p, Column) else F.lit(float(p))
     n = F.col("total_orders").cast("double")
     r = F.col("total_returns").cast("double")
     expected = n * p

@@ -190,7 +190,12 @@ def top_customers_by_returns(spark: SparkSession, source_dir: str, k: int = 10)
 def unusual_returners(
     spark: SparkSession, source_dir: str, min_items: int = 5, z: float = 2.0
 ) -> DataFrame:
-    return reports.unusual_returners(marts.customer_returns(build_fact(spark, source_dir)), min_items, z)
+    """Customers whose returns are improbably many. The report reads the
+    fact table twice (overall rate, customer groups), so it works from a
+    stored fact table for these inputs, storing one first if needed."""
+    fact = layout.read_fact(spark, ensure_fact_table(spark, source_dir))
+    customers = marts.customer_returns(fact)
+    return reports.unusual_returners(customers, reports.overall_return_rate(fact), min_items, z)
 
 
 # -- data quality over the sources ---------------------------------------

@@ -127,15 +127,16 @@ def test_unusual_returners_matches_formula(spark):
             z = (r - n * p) / math.sqrt(n * p * (1 - p))
             if z >= 2.0:
                 expected[d[0]] = z
-    got = {r.user_id: r.z_score for r in reports.unusual_returners(customers, 5, 2.0).collect()}
+    got = {r.user_id: r.z_score for r in reports.unusual_returners(customers, p, 5, 2.0).collect()}
     assert got.keys() == expected.keys() and expected
     for k in got:
         assert math.isclose(got[k], expected[k], rel_tol=1e-12)
 
 
 def test_unusual_returners_empty_when_no_returns(spark):
-    customers = spark.createDataFrame([(1, "A", "B", "F", 20, 0, 0.0, 0.0)], CUSTOMERS)
-    assert reports.unusual_returners(customers).count() == 0
+    customers = spark.createDataFrame([(1, "A", "B", "F", 20, 3, 15.0, 0.0)], CUSTOMERS)
+    assert reports.unusual_returners(customers, 0.0).count() == 0
+    assert reports.unusual_returners(customers, 1.0).count() == 0
 
 
 def test_status_variants_fold_case_and_unicode_space(spark):
