@@ -249,6 +249,18 @@ def returns_by_brand(fact: DataFrame) -> DataFrame:
     return out.orderBy(F.desc("return_rate_pct"), F.desc("total_returns"), F.asc_nulls_first("brand"))
 
 
+def returns_by_department(fact: DataFrame) -> DataFrame:
+    """Return rate, revenue lost and mean sale price per product department;
+    ``fact`` must carry the products' ``department`` column (exact text;
+    NULL, from a NULL department or an unknown product, is one group).
+    Ordered like ``returns_by_category``."""
+    keys = ["department"]
+    out = finish_measures(group_raw(fact, keys), keys, avg_price_name="avg_sale_price")
+    return out.orderBy(
+        F.desc("return_rate_pct"), F.desc("total_returns"), F.asc_nulls_first("department")
+    )
+
+
 def returns_by_category_country(fact: DataFrame) -> DataFrame:
     """The same measures per (product category, customer country) pair
     present, the fact table's two cluster keys."""

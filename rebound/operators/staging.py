@@ -9,6 +9,8 @@ and repeated rows or keys on either side (they multiply, as in SQL).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,15 +54,21 @@ def join_orders(items: DataFrame, orders: DataFrame, hot: HotKeys | None = None)
     return spread_left_join(items, o, "order_id", "_o_order_id", hot)
 
 
-def join_products(items: DataFrame, products: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def join_products(
+    items: DataFrame,
+    products: DataFrame,
+    hot: HotKeys | None = None,
+    extra: Sequence[str] = (),
+) -> DataFrame:
     """Add product name, category, brand and list price (left join on
-    product id)."""
+    product id), plus any ``extra`` product columns under their own names."""
     p = products.select(
         F.col("id").alias("_p_id"),
         F.col("name").alias("product_name"),
         F.col("category").alias("product_category"),
         "brand",
         F.col("retail_price").alias("_retail_price"),
+        *extra,
     )
     return spread_left_join(items, p, "product_id", "_p_id", hot)
 
@@ -79,8 +87,9 @@ def join_users(items: DataFrame, users: DataFrame, hot: HotKeys | None = None) -
     return spread_left_join(items, u, "user_id", "_u_id", hot)
 
 
-def project_rename(joined: DataFrame) -> DataFrame:
-    """Pick, derive and order the 21 fact columns from the joined rows."""
+def project_rename(joined: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Pick, derive and order the 21 fact columns from the joined rows,
+    followed by any ``extra`` columns carried through the joins."""
     return joined.select(
         "order_item_id",
         "order_id",
@@ -103,7 +112,8 @@ def project_rename(joined: DataFrame) -> DataFrame:
         "order_date",
         "returned_date",
         utc_month_start("order_date").alias("order_month"),
-    ).select(*FACT_COLUMNS)
+        *extra,
+    ).select(*FACT_COLUMNS, *extra)
 
 
 def stg_order_items(
@@ -114,9 +124,13 @@ def stg_order_items(
     *,
     hot_keys: dict[str, HotKeys] | None = None,
     detect_skew: bool = True,
+    product_extra: Sequence[str] = (),
 ) -> DataFrame:
     """Build the fact table from the four source tables.
 
+    ``product_extra`` names further product columns to carry after the 21
+    fact columns (for reports by an attribute the fact does not hold).
+
     The three lookups are left joins on the item's ``order_id``,
     ``product_id`` and ``user_id``. Join strategy is left to Spark (a side
     small enough by Spark's own size estimate is broadcast, otherwise both
@@ -130,9 +144,9 @@ def stg_order_items(
     if hot_keys is None:
         hot_keys = cached_hot_keys(items, JOIN_KEYS, source=order_items) if detect_skew else {}
     joined = join_orders(items, orders, hot_keys.get("order_id"))
-    joined = join_products(joined, products, hot_keys.get("product_id"))
+    joined = join_products(joined, products, hot_keys.get("product_id"), product_extra)
     joined = join_users(joined, users, hot_keys.get("user_id"))
-    return project_rename(joined)
+    return project_rename(joined, product_extra)
 
 
 # -- the building blocks on their own --------------------------------------

@@ -141,6 +141,17 @@ def returns_by_brand(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.returns_by_brand(build_fact(spark, source_dir))
 
 
+def returns_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Return rate, revenue lost and mean price per product department. The
+    stored fact lacks the department, so the fact rows are built in-plan
+    with it carried through the product join."""
+    s = read_sources(spark, source_dir)
+    fact = staging.stg_order_items(
+        s["order_items"], s["customer_orders"], s["products"], s["users"], product_extra=["department"]
+    )
+    return marts.returns_by_department(fact)
+
+
 def returns_by_category_country(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.returns_by_category_country(build_fact(spark, source_dir))
 
