@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rebound.functions.columns import month_text
-from rebound.functions.measures import RAW, finish_measures, group_raw, raw_aggregates
+from rebound.functions.measures import RAW, finish_measures, group_raw, raw_aggregates, round_ratio
 
 MONTH_KEYS = ["month"]
 CATEGORY_KEYS = ["product_category"]
@@ -307,6 +307,48 @@ def revenue_lost_trend(fact: DataFrame) -> DataFrame:
     return out.orderBy(F.asc_nulls_first("month"))
 
 
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def return_delay_by_month(fact: DataFrame, late_days: int = 30) -> DataFrame:
+    """How long returns trail their orders, per order month.
+
+    Over returned fact rows: ``returned_items``; ``dated_returns``, those
+    whose order has both a creation and a return time; ``avg_days_to_return``
+    and ``max_days_to_return``, the mean and largest gap in days (exact,
+    2 decimals, half away from zero; NULL without dated returns); and
+    ``returned_after_late_days``, dated returns whose gap exceeds
+    ``late_days`` days. A large gap means the month's return rate keeps
+    moving long after the month ends. All aggregates combine map-side.
+    """
+    ret = F.col("is_returned")
+    gap = F.unix_micros("returned_date") - F.unix_micros("order_date")
+    dated = ret & F.col("returned_date").isNotNull() & F.col("order_date").isNotNull()
+    dated_gap = F.when(dated, gap)
+    grouped = with_month(fact).groupBy("month").agg(
+        F.count_if(ret).alias("returned_items"),
+        F.count_if(dated).alias("dated_returns"),
+        F.sum(dated_gap.cast("decimal(38,0)")).alias("_gap_sum"),
+        F.max(dated_gap).alias("_gap_max"),
+        F.count_if(dated & (gap > F.lit(late_days * _MICROS_PER_DAY))).alias(
+            "returned_after_late_days"
+        ),
+    )
+    n = F.col("dated_returns")
+    hundredths_per_day = _MICROS_PER_DAY // 100
+    avg = round_ratio(F.col("_gap_sum"), n * hundredths_per_day)
+    largest = round_ratio(F.col("_gap_max"), F.lit(hundredths_per_day))
+    out = grouped.select(
+        "month",
+        "returned_items",
+        "dated_returns",
+        F.when(n > 0, (avg / 100).cast("double")).alias("avg_days_to_return"),
+        F.when(n > 0, (largest / 100).cast("double")).alias("max_days_to_return"),
+        "returned_after_late_days",
+    )
+    return out.orderBy(F.asc_nulls_first("month"))
+
+
 def return_flag_conflicts(fact: DataFrame) -> DataFrame:
     """Per order month, fact rows whose item return flag and order return
     time disagree: returned without a date, and a date without a return.

@@ -168,6 +168,10 @@ def revenue_lost_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.revenue_lost_trend(build_fact(spark, source_dir))
 
 
+def return_delay_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.return_delay_by_month(build_fact(spark, source_dir))
+
+
 def return_flag_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.return_flag_conflicts(build_fact(spark, source_dir))
 

@@ -212,3 +212,30 @@ def test_orphan_items_same_with_broadcast_or_shuffle(spark):
     for limit in (0, 1_000):
         got = quality.orphan_order_items(items, orders, products, users, broadcast_limit=limit)
         assert Counter(tuple(r) for r in got.collect()) == expected, limit
+
+
+def test_return_delay_by_month(spark):
+    import datetime as dt
+
+    from rebound.operators import marts
+
+    t0 = dt.datetime(2024, 1, 10)
+    day = dt.timedelta(days=1)
+    fact = spark.createDataFrame(
+        [
+            (dt.date(2024, 1, 1), True, t0, t0 + day),
+            (dt.date(2024, 1, 1), True, t0, t0 + 2 * day),
+            (dt.date(2024, 1, 1), True, t0, None),
+            (dt.date(2024, 1, 1), False, t0, t0 + 40 * day),
+            (dt.date(2024, 2, 1), True, t0, t0 + 31 * day),
+            # A return time before the order time, as dirty data can have.
+            (dt.date(2024, 2, 1), True, t0, t0 - dt.timedelta(seconds=432)),
+            (None, True, None, t0),
+        ],
+        "order_month date, is_returned boolean, order_date timestamp, returned_date timestamp",
+    )
+    assert rows(marts.return_delay_by_month(fact)) == [
+        (None, 1, 0, None, None, 0),
+        ("2024-01-01", 3, 2, 1.5, 2.0, 0),
+        ("2024-02-01", 2, 2, 15.5, 31.0, 1),
+    ]
