@@ -249,16 +249,24 @@ def returns_by_brand(fact: DataFrame) -> DataFrame:
     return out.orderBy(F.desc("return_rate_pct"), F.desc("total_returns"), F.asc_nulls_first("brand"))
 
 
+def _returns_by(fact: DataFrame, key: str) -> DataFrame:
+    out = finish_measures(group_raw(fact, [key]), [key], avg_price_name="avg_sale_price")
+    return out.orderBy(F.desc("return_rate_pct"), F.desc("total_returns"), F.asc_nulls_first(key))
+
+
 def returns_by_department(fact: DataFrame) -> DataFrame:
     """Return rate, revenue lost and mean sale price per product department;
     ``fact`` must carry the products' ``department`` column (exact text;
     NULL, from a NULL department or an unknown product, is one group).
     Ordered like ``returns_by_category``."""
-    keys = ["department"]
-    out = finish_measures(group_raw(fact, keys), keys, avg_price_name="avg_sale_price")
-    return out.orderBy(
-        F.desc("return_rate_pct"), F.desc("total_returns"), F.asc_nulls_first("department")
-    )
+    return _returns_by(fact, "department")
+
+
+def returns_by_distribution_center(fact: DataFrame) -> DataFrame:
+    """Return rate, revenue lost and mean sale price per shipping centre of
+    the product; ``fact`` must carry the products' ``distribution_center_id``
+    (NULL, from a NULL centre or an unknown product, is one group)."""
+    return _returns_by(fact, "distribution_center_id")
 
 
 def returns_by_category_country(fact: DataFrame) -> DataFrame:

@@ -141,15 +141,24 @@ def returns_by_brand(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.returns_by_brand(build_fact(spark, source_dir))
 
 
-def returns_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Return rate, revenue lost and mean price per product department. The
-    stored fact lacks the department, so the fact rows are built in-plan
-    with it carried through the product join."""
+def _fact_with_product(spark: SparkSession, source_dir: str, column: str) -> DataFrame:
+    """Fact rows built in-plan with one more product column carried through
+    the product join (the stored fact table does not hold it)."""
     s = read_sources(spark, source_dir)
-    fact = staging.stg_order_items(
-        s["order_items"], s["customer_orders"], s["products"], s["users"], product_extra=["department"]
+    return staging.stg_order_items(
+        s["order_items"], s["customer_orders"], s["products"], s["users"], product_extra=[column]
     )
-    return marts.returns_by_department(fact)
+
+
+def returns_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Return rate, revenue lost and mean price per product department."""
+    return marts.returns_by_department(_fact_with_product(spark, source_dir, "department"))
+
+
+def returns_by_distribution_center(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Return rate, revenue lost and mean price per product shipping centre."""
+    fact = _fact_with_product(spark, source_dir, "distribution_center_id")
+    return marts.returns_by_distribution_center(fact)
 
 
 def returns_by_category_country(spark: SparkSession, source_dir: str) -> DataFrame:
