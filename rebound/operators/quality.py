@@ -172,7 +172,9 @@ def duplicate_source_keys(tables: dict[str, DataFrame]) -> DataFrame:
                 F.col("version_count").cast("long"),
             )
         )
-    return reduce(DataFrame.unionByName, parts).orderBy("table_name", "key_value")
+    # Unsorted: at scale the list is large, and a global sort would add a
+    # range shuffle that no use of it needs.
+    return reduce(DataFrame.unionByName, parts)
 
 
 # Unmatched-value sets up to this many values are broadcast to every task

@@ -178,7 +178,7 @@ def test_duplicate_keys_tell_copies_from_versions(spark):
         ],
         "id bigint, name string, retail_price double",
     )
-    got = rows(quality.duplicate_source_keys({"products": products}))
+    got = sorted(rows(quality.duplicate_source_keys({"products": products})))
     assert got == [("products", 1, 2, 1), ("products", 2, 3, 2)]
 
 
