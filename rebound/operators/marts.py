@@ -17,7 +17,7 @@ table with grouping sets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rebound.functions.columns import month_text
@@ -269,6 +269,26 @@ def returns_by_distribution_center(fact: DataFrame) -> DataFrame:
     return _returns_by(fact, "distribution_center_id")
 
 
+def returns_by_traffic_source(fact: DataFrame) -> DataFrame:
+    """Return rate, revenue lost and mean sale price per account traffic
+    source; ``fact`` must carry the accounts' ``traffic_source`` (NULL, from
+    a NULL source or an unknown account, is one group)."""
+    return _returns_by(fact, "traffic_source")
+
+
+def age_band(age: str = "age") -> Column:
+    """Ten-year band of an age: 0 for 0-9, 10 for 10-19, ...; NULL stays
+    NULL."""
+    return (F.floor(F.col(age) / 10) * 10).cast("long")
+
+
+def returns_by_age_band(fact: DataFrame) -> DataFrame:
+    """Return rate, revenue lost and mean sale price per customer age band
+    (``age_band``); ``fact`` must carry the accounts' ``age`` (NULL, from a
+    NULL age or an unknown account, is one band)."""
+    return _returns_by(fact.withColumn("age_band", age_band()), "age_band")
+
+
 def returns_by_category_country(fact: DataFrame) -> DataFrame:
     """The same measures per (product category, customer country) pair
     present, the fact table's two cluster keys."""

@@ -26,7 +26,9 @@ SELECT
     strftime(CAST(date_trunc('month', timezone('UTC', o.created_at)) AS DATE), '%Y-%m-%d') AS month,
     CAST(round(CAST(CAST(oi.sale_price AS VARCHAR) AS DECIMAL(38, 22)), 2) * 100 AS BIGINT) AS cents,
     p.department,
-    p.distribution_center_id
+    p.distribution_center_id,
+    u.traffic_source,
+    CAST(floor(u.age / 10) * 10 AS BIGINT) AS age_band
 FROM order_items oi
 LEFT JOIN customer_orders o ON oi.order_id = o.order_id
 LEFT JOIN products p ON oi.product_id = p.id

@@ -73,9 +73,15 @@ def join_products(
     return spread_left_join(items, p, "product_id", "_p_id", hot)
 
 
-def join_users(items: DataFrame, users: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def join_users(
+    items: DataFrame,
+    users: DataFrame,
+    hot: HotKeys | None = None,
+    extra: Sequence[str] = (),
+) -> DataFrame:
     """Add the customer's names, city, country and gender (left join on the
-    item's user id)."""
+    item's user id), plus any ``extra`` account columns under their own
+    names."""
     u = users.select(
         F.col("id").alias("_u_id"),
         "first_name",
@@ -83,6 +89,7 @@ def join_users(items: DataFrame, users: DataFrame, hot: HotKeys | None = None) -
         F.col("city").alias("customer_city"),
         F.col("country").alias("customer_country"),
         "gender",
+        *extra,
     )
     return spread_left_join(items, u, "user_id", "_u_id", hot)
 
@@ -125,11 +132,13 @@ def stg_order_items(
     hot_keys: dict[str, HotKeys] | None = None,
     detect_skew: bool = True,
     product_extra: Sequence[str] = (),
+    user_extra: Sequence[str] = (),
 ) -> DataFrame:
     """Build the fact table from the four source tables.
 
-    ``product_extra`` names further product columns to carry after the 21
-    fact columns (for reports by an attribute the fact does not hold).
+    ``product_extra`` and ``user_extra`` name further product and account
+    columns to carry after the 21 fact columns (for reports by an attribute
+    the fact does not hold).
 
     The three lookups are left joins on the item's ``order_id``,
     ``product_id`` and ``user_id``. Join strategy is left to Spark (a side
@@ -145,8 +154,8 @@ def stg_order_items(
         hot_keys = cached_hot_keys(items, JOIN_KEYS, source=order_items) if detect_skew else {}
     joined = join_orders(items, orders, hot_keys.get("order_id"))
     joined = join_products(joined, products, hot_keys.get("product_id"), product_extra)
-    joined = join_users(joined, users, hot_keys.get("user_id"))
-    return project_rename(joined, product_extra)
+    joined = join_users(joined, users, hot_keys.get("user_id"), user_extra)
+    return project_rename(joined, [*product_extra, *user_extra])
 
 
 # -- the building blocks on their own --------------------------------------

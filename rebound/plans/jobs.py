@@ -150,6 +150,25 @@ def _fact_with_product(spark: SparkSession, source_dir: str, column: str) -> Dat
     )
 
 
+def _fact_with_user(spark: SparkSession, source_dir: str, column: str) -> DataFrame:
+    """Fact rows built in-plan with one more account column carried through
+    the account join."""
+    s = read_sources(spark, source_dir)
+    return staging.stg_order_items(
+        s["order_items"], s["customer_orders"], s["products"], s["users"], user_extra=[column]
+    )
+
+
+def returns_by_traffic_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Return rate, revenue lost and mean price per account traffic source."""
+    return marts.returns_by_traffic_source(_fact_with_user(spark, source_dir, "traffic_source"))
+
+
+def returns_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Return rate, revenue lost and mean price per ten-year customer age band."""
+    return marts.returns_by_age_band(_fact_with_user(spark, source_dir, "age"))
+
+
 def returns_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
     """Return rate, revenue lost and mean price per product department."""
     return marts.returns_by_department(_fact_with_product(spark, source_dir, "department"))
