@@ -134,10 +134,12 @@ def top_returning_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def returns_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Return rate, revenue lost and mean price per customer country."""
     return marts.returns_by_country(build_fact(spark, source_dir))
 
 
 def returns_by_brand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Return rate, revenue lost and mean price per product brand."""
     return marts.returns_by_brand(build_fact(spark, source_dir))
 
 
@@ -181,52 +183,64 @@ def returns_by_distribution_center(spark: SparkSession, source_dir: str) -> Data
 
 
 def returns_by_category_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Return rate, revenue lost and mean price per (category, country) pair."""
     return marts.returns_by_category_country(build_fact(spark, source_dir))
 
 
 def category_month_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly return rate for each product category."""
     return marts.category_month_trend(build_fact(spark, source_dir))
 
 
 def country_month_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly return rate for each customer country."""
     return marts.country_month_trend(build_fact(spark, source_dir))
 
 
 def revenue_lost_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue lost to returns per order month, with the month's counts."""
     return marts.revenue_lost_trend(build_fact(spark, source_dir))
 
 
 def return_delay_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long returns trail their orders, per order month."""
     return marts.return_delay_by_month(build_fact(spark, source_dir))
 
 
 def return_flag_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order month, items whose return flag and order return time disagree."""
     return marts.return_flag_conflicts(build_fact(spark, source_dir))
 
 
 def return_rate_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-over-month change of the return rate, in percentage points."""
     return reports.return_rate_change(marts.return_trends(build_fact(spark, source_dir)))
 
 
 def category_rate_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-over-month change of each category's return rate."""
     return reports.category_rate_change(marts.category_month_trend(build_fact(spark, source_dir)))
 
 
 def category_rate_vs_loss(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's rank by return rate against its rank by revenue lost."""
     return reports.category_rate_vs_loss(marts.returns_by_category(build_fact(spark, source_dir)))
 
 
 def top_loss_skus(spark: SparkSession, source_dir: str, k: int = 10, min_items: int = 10) -> DataFrame:
+    """The ``k`` products (with ``min_items`` items) losing the most revenue to returns."""
     return reports.top_loss_skus(marts.high_return_skus(build_fact(spark, source_dir), min_items), k)
 
 
 def top_loss_skus_per_category(
     spark: SparkSession, source_dir: str, k: int = 5, min_items: int = 10
 ) -> DataFrame:
+    """Within each category, the ``k`` products losing the most revenue."""
     return reports.top_loss_skus_per_category(build_fact(spark, source_dir), k, min_items)
 
 
 def top_customers_by_returns(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` customers with the most returned items."""
     return reports.top_customers_by_returns(marts.top_returning_customers(build_fact(spark, source_dir)), k)
 
 
@@ -245,20 +259,24 @@ def unusual_returners(
 
 
 def audit_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Data-quality violation counts over the four source tables."""
     s = read_sources(spark, source_dir)
     return quality.audit_sources(s["order_items"], s["customer_orders"], s["products"], s["users"])
 
 
 def duplicate_source_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key values held by more than one source row, copies told from versions."""
     return quality.duplicate_source_keys(read_sources(spark, source_dir))
 
 
 def orphan_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items whose order, product or customer reference matches nothing."""
     s = read_sources(spark, source_dir)
     return quality.orphan_order_items(s["order_items"], s["customer_orders"], s["products"], s["users"])
 
 
 def status_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item status texts that are not an exact known status, with their likely meaning."""
     return quality.status_variants(read_sources(spark, source_dir)["order_items"])
 
 
@@ -341,6 +359,7 @@ def validate_landing_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stored_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current stored fact table of ``source_dir``."""
     return refresh.read_table(source_store(spark, source_dir), FACT_TABLE)
 
 
