@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rebound.llm.partials import sum_arrays
+from rebound.llm.partials import combine_arrays
 from rebound.llm.tables import stored
 from rebound.llm.words import lower_case, span_hashes, text_chunks, word_spans
 
@@ -148,7 +148,7 @@ def train(texts: DataFrame) -> HiddenMarkovModel:
                     total += expected_counts(current.value, *token_classes(data, offsets)[:2])
             yield total
 
-        model = model_from_counts(sum_arrays(texts.select("text"), count, size))
+        model = model_from_counts(combine_arrays(texts.select("text"), count, np.zeros(size)))
     return model
 
 

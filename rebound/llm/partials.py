@@ -1,4 +1,4 @@
-"""Add up fixed-size arrays that tasks compute, such as histograms and model counts."""
+"""Combine fixed-size arrays that tasks compute, such as histograms, model counts and bit filters."""
 
 from __future__ import annotations
 
@@ -9,18 +9,49 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+#: Bits of a membership filter (4 MB), whatever the number of its members.
+FILTER_BITS = 25
 
-def sum_arrays(df: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], length: int) -> np.ndarray:
-    """The sum of the arrays that compute yields for each partition of df, zeros without any.
 
-    All arrays have the given length. They are added up in layers of tasks, so the driver only gets
-    a few of them, however many partitions there are.
+def combine_arrays(
+    df: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], empty: np.ndarray, combine: np.ufunc = np.add
+) -> np.ndarray:
+    """Combine the arrays that compute yields for each partition of df, starting from empty.
+
+    All arrays have the length and type of empty. They are combined in layers of tasks, so the driver
+    only gets a few of them, however many partitions there are.
     """
+    kind = empty.dtype
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for array in compute(batches):
-            yield pa.RecordBatch.from_arrays([pa.array([np.asarray(array, np.float64).tobytes()], pa.binary())], ["part"])
+            yield pa.RecordBatch.from_arrays([pa.array([np.asarray(array, kind).tobytes()], pa.binary())], ["part"])
+
+    parts = df.mapInArrow(partial, "part binary").rdd.map(lambda row: np.frombuffer(row.part, kind))
+    layers = max(2, math.ceil(math.log(max(parts.getNumPartitions(), 2), 4)))
+    return parts.treeAggregate(empty, combine, combine, depth=layers)
+
+
+def _bit(values: np.ndarray) -> np.ndarray:
+    return ((values.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+
+
+def membership_filter(members: DataFrame) -> np.ndarray:
+    """A bit filter of fixed size over the one long column of members.
+
+    Values that are not members mostly fail passes_filter, members never do. The more members, the
+    more others pass, so a filter may spare work but must not decide a result.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        marked = np.zeros(1 << FILTER_BITS, bool)
+        for batch in batches:
+            marked[_bit(batch.column(0).to_numpy(zero_copy_only=False))] = True
+        yield np.packbits(marked)
+
+    return combine_arrays(members, mark, np.zeros(1 << (FILTER_BITS - 3), np.uint8), np.bitwise_or)
+
 
-    parts = df.mapInArrow(partial, "part binary").rdd.map(lambda row: np.frombuffer(row.part))
-    layers = max(1, math.ceil(math.log(max(parts.getNumPartitions(), 2), 8)))
-    return parts.treeAggregate(np.zeros(length), np.add, np.add, depth=layers)
+def passes_filter(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    at = _bit(values)
+    return (bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1

@@ -12,9 +12,11 @@ So a class is indexed by the rare shingles of its short prefix, and only where t
 also by the pairs of neighbouring frequent shingles in the extended one. A frequent shingle alone is
 never looked up. Which shingles count as frequent changes the work, never the result.
 
-Classes that share a key are gathered around the smallest id under that key, which takes one row per
-class and not one per pair. Each gathering is then compared whole, or, where it is large, first with
-its centre and then only for the members that this left unconnected.
+Under a key with few classes all pairs are counted. Two sets whose prefixes have too few keys in common
+cannot reach the threshold even if everything behind the prefixes agrees, so most of these pairs end
+there. The classes under a larger key are gathered around the smallest id, which takes one row per class
+and not one per pair. Each gathering is then compared whole, or, where it is large, first with its
+centre and then only for the members that this left unconnected.
 
 Defined cases: NULL texts and texts without words have no shingles and link with nothing; a document
 with a NULL id links with nothing; rows that repeat an id count as one document, which is linked by
@@ -32,16 +34,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rebound.llm.components import connected_components
-from rebound.llm.partials import sum_arrays
+from rebound.llm.partials import combine_arrays, membership_filter, passes_filter
 from rebound.llm.tables import stored
-from rebound.llm.words import mix, shingle_sets, text_chunks
+from rebound.llm.words import all_shingles, mix, shingle_sets, text_chunks
 
 #: Documents link when 100 * common shingles >= PERCENT * shingles in either.
 PERCENT = 75
 #: Shingles are counted by hash, in a table of this fixed size.
-COUNT_BITS = 20
+COUNT_BITS = 22
 #: Shingles of the documents that are compared in one task at a time.
 CELL_SHINGLES = 2_000_000
+#: Up to so many classes under one key are paired, more are gathered.
+PAIRED = 16
 
 
 def _slot(shingles: np.ndarray) -> np.ndarray:
@@ -56,52 +60,54 @@ def frequency_levels(docs: DataFrame) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        counts = np.zeros(1 << COUNT_BITS, np.int64)
+        counts = np.zeros(1 << COUNT_BITS, np.int32)
         for batch in batches:
             for _, data, offsets in text_chunks(batch.column(0)):
-                for shingles in shingle_sets(data, offsets):
-                    np.add.at(counts, _slot(shingles), 1)
+                np.add.at(counts, _slot(all_shingles(data, offsets)), 1)
         yield counts
 
-    counts = sum_arrays(docs.select("text"), count, 1 << COUNT_BITS)
+    counts = combine_arrays(docs.select("text"), count, np.zeros(1 << COUNT_BITS, np.int32))
     mean = counts.mean()
     stands_out = np.maximum(counts - mean - 4 * np.sqrt(mean) - 1, 0)
     return np.minimum(np.ceil(64 * np.log2(1 + stands_out)), 2**16 - 1).astype(np.uint16)
 
 
-def prefix_keys(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """The index keys of one sorted shingle set."""
+def prefix_keys(shingles: np.ndarray, levels: np.ndarray) -> tuple[int, np.ndarray]:
+    """The index keys of one sorted shingle set, and how many of them are single shingles."""
     n = len(shingles)
     level = levels[_slot(shingles)]
     rare = int(np.count_nonzero(level == 0))
     short = n - -(-n * PERCENT // 100) + 1
     if rare >= short:
-        return shingles[level == 0][:short]
+        return short, shingles[level == 0][:short]
     ordered = shingles[np.argsort(level, kind="stable")]
     extended = 2 * n * (100 - PERCENT) // 100 + 2
     frequent = ordered[rare:extended]
     pairs = mix(frequent[:-1] * np.uint64(0xD1342543DE82EF95) + frequent[1:])
-    return np.concatenate((ordered[:rare], pairs))
+    return rare, np.concatenate((ordered[:rare], pairs))
 
 
 def index_documents(docs: DataFrame, levels: np.ndarray) -> DataFrame:
-    """One row per document with its set's size, two fingerprints of the set, and its index keys."""
+    """One row per document with its set's size, two fingerprints of the set, and its index keys.
+
+    singles says how many of the keys are single shingles.
+    """
     table = docs.sparkSession.sparkContext.broadcast(levels)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_chunks(batch.column(1)):
                 sets = shingle_sets(data, offsets)
-                keys = [prefix_keys(s, table.value) for s in sets]
+                singles, keys = zip(*(prefix_keys(s, table.value) for s in sets), strict=True)
                 ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
                 prints = [np.array([f(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64) for f in (np.asarray, mix)]
                 columns = [
-                    batch.column(0).slice(row, len(sets)), pa.array(list(map(len, sets)), pa.int64()), *map(pa.array, prints),
+                    batch.column(0).slice(row, len(sets)), pa.array(list(map(len, sets)), pa.int64()), pa.array(singles, pa.int64()), *map(pa.array, prints),
                     pa.ListArray.from_arrays(ends, np.concatenate(keys).view(np.int64)),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "print1", "print2", "keys"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "singles", "print1", "print2", "keys"])
 
-    return docs.select("doc_id", "text").mapInArrow(index, "doc_id long, n_shingles long, print1 long, print2 long, keys array<long>")
+    return docs.select("doc_id", "text").mapInArrow(index, "doc_id long, n_shingles long, singles long, print1 long, print2 long, keys array<long>")
 
 
 def linked_in_cell(sets: list[np.ndarray], probes: np.ndarray) -> list[tuple[int, int]]:
@@ -129,6 +135,38 @@ def linked_in_cell(sets: list[np.ndarray], probes: np.ndarray) -> list[tuple[int
     return links
 
 
+def key_rows(indexed: DataFrame, nodes: np.ndarray, keys: np.ndarray | None = None) -> DataFrame:
+    """A row (node, key) for every index key of the documents that pass the filter nodes.
+
+    With a second filter, only for keys that pass it.
+    """
+    bits = indexed.sparkSession.sparkContext.broadcast((nodes, keys))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nodes, keys = bits.value
+        for batch in batches:
+            batch = batch.filter(pa.array(passes_filter(nodes, batch.column(0).to_numpy())))
+            found = batch.column(1).flatten().to_numpy()
+            owners = np.repeat(batch.column(0).to_numpy(), np.diff(batch.column(1).offsets.to_numpy()))
+            if keys is not None:
+                wanted = passes_filter(keys, found)
+                owners, found = owners[wanted], found[wanted]
+            yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(found)], ["node", "key"])
+
+    return indexed.where("doc_id IS NOT NULL").select("doc_id", "keys").mapInArrow(pick, "node long, key long")
+
+
+def texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """node and text of the documents among nodes, and of a few others."""
+    bits = docs.sparkSession.sparkContext.broadcast(membership_filter(nodes))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(passes_filter(bits.value, batch.column(0).to_numpy())))
+
+    return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("node"), "text").mapInArrow(pick, "node long, text string")
+
+
 def _compare(rows: DataFrame) -> DataFrame:
     """Links within each cell. rows: centre, cell, node, probe and text; the centre's row comes first."""
 
@@ -142,14 +180,37 @@ def _compare(rows: DataFrame) -> DataFrame:
     return rows.groupBy("centre", "cell").applyInPandas(compare, "a long, b long")
 
 
-def similar_classes(docs: DataFrame, index: DataFrame) -> DataFrame:
+def possible_pairs(small: DataFrame, large: DataFrame, heads: DataFrame) -> DataFrame:
+    """Pairs (a, b) under small keys that have enough keys in common to be similar.
+
+    Of two prefixes, all that stands behind the one that ends first is unknown, and so are the common
+    ones among the large keys; everything else that the sets share is a common small key.
+    """
+    nodes = small.groupBy("key").agg(F.array_sort(F.collect_set("node")).alias("nodes"))
+    first = nodes.select("nodes", F.posexplode("nodes").alias("i", "a"))
+    common = first.select("a", F.explode(F.slice("nodes", F.col("i") + 2, PAIRED)).alias("b")).groupBy("a", "b").agg(F.count("*").alias("common"))
+    facts = stored(heads.join(large.groupBy("node").agg(F.count("*").alias("large")), "node", "left").fillna(0, "large"))
+    of = lambda side: facts.select(F.col("node").alias(side), F.struct("n", "singles", "texts", "large").alias(f"of_{side}"))
+    reach = F.expr("common + least(of_a.large, of_b.large) + greatest(of_a.n - of_a.singles, of_b.n - of_b.singles)")
+    most = F.least(reach, F.expr("least(of_a.n, of_b.n)"))
+    enough = most * (100 + PERCENT) >= F.expr("of_a.n + of_b.n") * PERCENT
+    return common.join(of("a"), "a").join(of("b"), "b").where(enough | F.expr("of_a.texts > 1 OR of_b.texts > 1")).select("a", "b")
+
+
+def similar_classes(docs: DataFrame, indexed: DataFrame, heads: DataFrame) -> DataFrame:
     """The component of every set class that links with another: node and component.
 
-    index has a row for one document of each class: node, n_shingles and keys.
+    heads has a row for one document of each class: node, n (shingles), singles, and texts, the
+    number of rows with that id.
     """
-    keys = index.select("node", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre < last").select("key", "centre")
-    members = stored(keys.join(shared, "key").select("centre", "node").distinct().join(index.select("node", "n_shingles"), "node"))
+    chosen = membership_filter(heads.select("node"))
+    under = key_rows(indexed, chosen).groupBy("key").agg(F.min("node").alias("centre"), F.max("node").alias("last"), F.count("*").alias("size"))
+    shared = stored(under.where("centre < last").select("key", "centre", "size"))
+    rows = stored(key_rows(indexed, chosen, membership_filter(shared.select("key"))).join(shared, "key"))
+    large = rows.where(F.col("size") > PAIRED)
+    pairs = stored(possible_pairs(rows.where(F.col("size") <= PAIRED), large, heads))
+    gathered = pairs.select(F.col("a").alias("centre"), F.explode(F.array("a", "b")).alias("node")).union(large.select("centre", "node")).distinct()
+    members = stored(gathered.join(heads.select("node", F.col("n").alias("n_shingles")), "node"))
     sizes = members.groupBy("centre").agg(F.sum("n_shingles").alias("total"))
     cells = F.ceil(F.col("total") / CELL_SHINGLES).cast("int")
     member_rows = members.join(sizes.withColumn("cells", cells), "centre")
@@ -161,7 +222,7 @@ def similar_classes(docs: DataFrame, index: DataFrame) -> DataFrame:
         "centre", F.explode(F.when(centre, F.sequence(F.lit(0), F.col("cells") - 1)).otherwise(F.array(own_cell))).alias("cell"),
         "node", centre.alias("first"), F.lit(True).alias("probe"),
     )
-    texts = docs.select(F.col("doc_id").alias("node"), "text")
+    texts = texts_of(docs, members.select("node"))
     links = stored(_compare(first.join(texts, "node")))
     groups = connected_components(links)
 
@@ -199,15 +260,14 @@ def shingle_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     filled = indexed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     same_set = ["n_shingles", "print1", "print2"]
     classes = filled.groupBy(*same_set).agg(F.min("doc_id").alias("node"))
-    members = stored(filled.select("doc_id", *same_set).join(classes, same_set).select("doc_id", "node"))
+    members = stored(filled.select("doc_id", "singles", *same_set).join(classes, same_set))
     repeated = members.groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("a", "b")
-    heads = members.where("doc_id = node").select("node").distinct()
-    index = filled.withColumnRenamed("doc_id", "node").join(heads, "node", "left_semi")
-    groups = similar_classes(docs, index)
+    heads = members.where("doc_id = node").groupBy("node").agg(F.sum("n_shingles").alias("n"), F.min("singles").alias("singles"), F.count("*").alias("texts"))
+    groups = similar_classes(docs, indexed, stored(heads))
     links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(repeated)
     groups = connected_components(links)
     placed = (
-        members.distinct().join(groups, "node", "left")
+        members.select("doc_id", "node").distinct().join(groups, "node", "left")
         .groupBy("doc_id").agg(F.min(F.coalesce("component", "node")).alias("component_id"))
     )
     return indexed.select("doc_id", "n_shingles").join(placed, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -93,17 +93,33 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return span_hashes(lower_case(data), starts, ends), bounds
 
 
+def _rolling_shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes, the hash of the five words from each word on, and for each row its first word."""
+    words, bounds = word_hashes(data, offsets)
+    joined = words.copy()
+    for i in range(1, SHINGLE_WORDS):
+        joined[: len(words) - i] = joined[: len(words) - i] * _STEP + words[i:]
+    return words, mix(joined), bounds
+
+
+def all_shingles(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The hashes of all shingles of all rows with five words or more, repeats included."""
+    _, joined, bounds = _rolling_shingles(data, offsets)
+    if not len(joined):
+        return joined
+    whole = np.ones(len(joined), bool)
+    for i in range(1, SHINGLE_WORDS):
+        whole[np.maximum(bounds[1:] - i, 0)] = False
+    return joined[whole]
+
+
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     """For each row its sorted distinct shingle hashes.
 
     A shingle is five consecutive words; a shorter text has its whole word sequence as the only
     one, and a text without words has none.
     """
-    words, bounds = word_hashes(data, offsets)
-    joined = words.copy()
-    for i in range(1, SHINGLE_WORDS):
-        joined[: len(words) - i] = joined[: len(words) - i] * _STEP + words[i:]
-    joined = mix(joined)
+    words, joined, bounds = _rolling_shingles(data, offsets)
     sets = []
     for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
         if b - a >= SHINGLE_WORDS:
