@@ -12,12 +12,12 @@ join here keeps one shuffle per side but adds a salt to the join key:
   ``splits`` tasks;
 * every other row keeps salt 0, so its plan is an ordinary equi-join.
 
-The salt is a hash of the whole left row, so a recomputed task after an
+The salt is a hash of the left row's ``spread_by`` columns, so a recomputed task after an
 executor loss sends every row to the same place again. Results equal the
 plain left join row for row.
 
 Hot keys come from ``find_hot_keys``: a sampled count over the left table,
-bounded by ``max_keys`` values, which is the only data that reaches the
+bounded by the share that makes a key hot, which is the only data that reaches the
 driver. Keys missed by the sample still join exactly through the plain path.
 """
 
@@ -27,7 +27,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SALT = "_join_salt"
@@ -59,7 +59,6 @@ def find_hot_keys(
     hot_share: float | None = None,
     sample_rows: int | None = None,
     total_rows: int | None = None,
-    max_keys: int = 1000,
     seed: int = 17,
 ) -> dict[str, HotKeys]:
     """Find the values of ``columns`` that would overload one shuffle task.
@@ -68,8 +67,8 @@ def find_hot_keys(
     by default half an average partition (``0.5 / partitions``). Shares are
     estimated on a Bernoulli sample of about ``sample_rows`` rows, by
     default enough for a value at the threshold to be drawn about 400
-    times; at most the ``max_keys`` heaviest values per column are
-    returned. The number of splits for a column is chosen so that its
+    times. At most ``1 / hot_share`` values can reach the share, so the
+    result is bounded. The number of splits for a column is chosen so that its
     heaviest value is cut into pieces of about half a partition, capped at
     ``partitions``.
 
@@ -96,13 +95,7 @@ def find_hot_keys(
     threshold = max(2.0, share * expected)
     nulls = counts.where(F.col("value").isNull())
     heavy = counts.where(F.col("value").isNotNull() & (F.col("count") >= threshold))
-    top = heavy.withColumn(
-        "_rank",
-        F.row_number().over(
-            Window.partitionBy("column").orderBy(F.desc("count"), F.asc("value"))
-        ),
-    ).where(F.col("_rank") <= max_keys)
-    rows = top.unionByName(nulls.withColumn("_rank", F.lit(0))).collect()
+    rows = heavy.union(nulls).collect()
 
     out: dict[str, HotKeys] = {}
     for c in columns:
@@ -153,19 +146,21 @@ def spread_left_join(
     left_key: str,
     right_key: str,
     hot: HotKeys | None = None,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """``left LEFT JOIN right ON left[left_key] = right[right_key]``.
 
     Keeps every left row, pairs it with every right row of an equal key and
     fills the right columns with NULL where nothing matches; NULL keys never
     match. With ``hot`` keys or spread NULL keys, the key is salted as the
-    module describes. Column names of the two sides must not overlap.
+    module describes, by a hash of ``spread_by`` (default: all left columns;
+    name a key of the left rows, so that no other column has to be read). Column names of the two sides must not overlap.
     """
     if hot is None or not hot.active:
         return left.join(right, left[left_key] == right[right_key], "left")
 
     lk, rk = F.col(left_key), F.col(right_key)
-    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    row_hash = F.xxhash64(*[F.col(c) for c in spread_by or left.columns])
     is_hot = lk.isin(list(hot.values)) if hot.values else F.lit(False)
     left_salt = (
         F.when(lk.isNull(), F.pmod(row_hash, F.lit(hot.null_buckets)))

@@ -44,6 +44,11 @@ def item_columns(order_items: DataFrame) -> DataFrame:
     )
 
 
+def _item_id(items: DataFrame) -> list[str]:
+    """The items' id column, under its source or its fact table name."""
+    return [c for c in items.columns if c in ("id", "order_item_id")][:1]
+
+
 def join_orders(items: DataFrame, orders: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add the order's creation and return times (left join on order id)."""
     o = orders.select(
@@ -51,7 +56,7 @@ def join_orders(items: DataFrame, orders: DataFrame, hot: HotKeys | None = None)
         F.col("created_at").cast("timestamp").alias("order_date"),
         F.col("returned_at").cast("timestamp").alias("returned_date"),
     )
-    return spread_left_join(items, o, "order_id", "_o_order_id", hot)
+    return spread_left_join(items, o, "order_id", "_o_order_id", hot, _item_id(items))
 
 
 def join_products(
@@ -70,7 +75,7 @@ def join_products(
         F.col("retail_price").alias("_retail_price"),
         *extra,
     )
-    return spread_left_join(items, p, "product_id", "_p_id", hot)
+    return spread_left_join(items, p, "product_id", "_p_id", hot, _item_id(items))
 
 
 def join_users(
@@ -91,7 +96,7 @@ def join_users(
         "gender",
         *extra,
     )
-    return spread_left_join(items, u, "user_id", "_u_id", hot)
+    return spread_left_join(items, u, "user_id", "_u_id", hot, _item_id(items))
 
 
 def project_rename(joined: DataFrame, extra: Sequence[str] = ()) -> DataFrame:

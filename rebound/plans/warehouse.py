@@ -5,8 +5,7 @@ table named ``<table>.parquet`` (a file or a folder of part files).
 
 Stored tables go to a ``TableStore`` under the warehouse root: the session
 setting ``spark.rebound.warehouse.dir`` if present, otherwise a ``rebound``
-folder inside the cluster's shared ``spark.checkpoint.dir``, otherwise one
-inside Spark's table warehouse. Each source folder gets its own store below
+folder inside the cluster's shared ``spark.checkpoint.dir``. Each source folder gets its own store below
 that root, so jobs over different sources never see each other's tables.
 """
 
@@ -14,9 +13,13 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
+import uuid
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rebound.sources.store import TableStore
 
@@ -34,15 +37,18 @@ def warehouse_root(spark: SparkSession) -> str:
     """Root folder for stored tables, from the session's settings.
 
     ``spark.rebound.warehouse.dir`` if set; else ``rebound`` inside the
-    shared ``spark.checkpoint.dir``; else ``rebound`` inside Spark's own
-    table warehouse, ``spark.sql.warehouse.dir``.
+    shared ``spark.checkpoint.dir``. Without either, a local session gets a
+    temporary folder, and on a cluster this is an error.
     """
     root = spark.conf.get(WAREHOUSE_CONF, None)
     if root:
         return root.rstrip("/")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        shared = spark.conf.get("spark.sql.warehouse.dir")
+        if not (spark.sparkContext.master or "").startswith("local"):
+            raise ValueError(f"set spark.checkpoint.dir or {WAREHOUSE_CONF} to a folder that all executors share")
+        shared = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(shared)
     return shared.rstrip("/") + "/rebound"
 
 
@@ -57,14 +63,23 @@ def source_store(spark: SparkSession, source_dir: str) -> TableStore:
 
 
 def source_fingerprint(sources: Mapping[str, DataFrame]) -> str:
-    """Identifies a set of inputs by the files each source reads.
+    """Identifies a set of inputs by path, length and modification time of
+    the files that hold their rows.
 
-    Spark writes every new version of a dataset under new file names, so
-    equal fingerprints mean equal inputs.
+    The executors read and combine these; only one number per source comes
+    back. Sources that are not read from files get a fingerprint that no
+    other call returns, so nothing stored is ever reused for them.
     """
     h = hashlib.sha1()
     for name in sorted(sources):
-        h.update(name.encode())
-        for f in sorted(sources[name].inputFiles()):
-            h.update(f.encode())
+        try:
+            files = sources[name].select(
+                F.col("_metadata.file_path").alias("path"),
+                F.col("_metadata.file_size").alias("length"),
+                F.col("_metadata.file_modification_time").alias("modified"),
+            )
+        except AnalysisException:
+            return uuid.uuid4().hex[:16]
+        digest = F.sum(F.xxhash64("path", "length", F.unix_micros("modified")).cast("decimal(38,0)"))
+        h.update(f"{name}:{files.distinct().agg(F.count('*'), digest).first()}".encode())
     return h.hexdigest()[:16]

@@ -3,8 +3,8 @@
 Spark's CSV defaults lose data on a round trip: they turn the empty string
 into NULL, cut timestamps to milliseconds, treat backslash as an escape and
 split a row at a quoted line break on read. The options here keep every
-value: a NULL marker distinct from the empty string (``\\N`` by default,
-so that exact text is reserved), RFC 4180 quoting with doubled quotes,
+value: a NULL marker distinct from the empty string (``\\N`` by default;
+that exact text gets one more backslash in the file), RFC 4180 quoting with doubled quotes,
 microsecond UTC timestamps, no white-space trimming, and multi-line parsing.
 
 Loading reads every column as text, binds columns by header name and casts
@@ -14,6 +14,7 @@ rather than becoming NULL.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -57,6 +58,15 @@ def read_options(null_value: str = NULL_MARKER) -> dict[str, str]:
     }
 
 
+def escape_marker(text: Column, null_value: str) -> Column:
+    """Text that equals the NULL marker, after any number of backslashes, gets one more."""
+    return F.when(text.rlike(rf"\A\\*{re.escape(null_value)}\z"), F.concat(F.lit("\\"), text)).otherwise(text)
+
+
+def unescape_marker(text: Column, null_value: str) -> Column:
+    return F.when(text.rlike(rf"\A\\+{re.escape(null_value)}\z"), F.substr(text, F.lit(2))).otherwise(text)
+
+
 def export_csv(
     df: DataFrame,
     folder: str,
@@ -71,7 +81,8 @@ def export_csv(
     Timestamps carry their UTC offset, so they read back as the same instant
     whatever the reader's session time zone.
     """
-    writer = df.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
+    text = {f.name: escape_marker(F.col(f"`{f.name}`"), null_value) for f in df.schema.fields if f.dataType == T.StringType()}
+    writer = df.withColumns(text).write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
     for k, v in write_options(null_value).items():
         writer = writer.option(k, v)
     writer.csv(folder)
@@ -113,9 +124,19 @@ def export_tables(
     return Export(folders, counts)
 
 
-def read_csv_text(spark: SparkSession, folder: str, *, null_value: str = NULL_MARKER) -> DataFrame:
+def file_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """The first line of every ``*.csv`` file that has one: file, header."""
+    lines = spark.read.option("pathGlobFilter", "*.csv").text(folder).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")).alias("place"),
+        F.rtrim("value", F.lit("\r")).alias("value"),
+    )
+    return lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+
+
+def read_csv_text(spark: SparkSession, folder: str | list[str], *, null_value: str = NULL_MARKER) -> DataFrame:
     """Every ``*.csv`` file in ``folder``, all columns as text, named by the
-    header line."""
+    header line, which all of these files must share."""
     reader = spark.read
     for k, v in read_options(null_value).items():
         reader = reader.option(k, v)
@@ -139,21 +160,23 @@ def load_csv(
 ) -> DataFrame:
     """Load a folder of CSV shards into ``schema``, binding columns by name.
 
-    Columns may come in any order; columns not in ``schema`` are ignored and
+    Columns may come in any order, and in another one in each file; columns not in ``schema`` are ignored and
     a missing one is an error. One output row per CSV data row; nothing is
     trimmed, deduplicated or filtered.
     """
-    text = read_csv_text(spark, folder, null_value=null_value)
-    missing = [f.name for f in schema.fields if f.name not in text.columns]
-    if missing:
-        raise ValueError(f"CSV files in {folder} lack columns {missing}")
-    return text.select(
-        *[strict_cast(F.col(f.name), f.name, f.dataType).alias(f.name) for f in schema.fields]
-    )
-
-
-# Above this many files the per-file header table is shuffled, not broadcast.
-BROADCAST_HEADER_FILES = 20_000
+    headers = file_headers(spark, folder)
+    kinds = [row.header for row in headers.select("header").distinct().collect()]
+    parts = []
+    for header in kinds or [None]:
+        files = folder if len(kinds) < 2 else [r.file for r in headers.where(F.col("header") == header).collect()]
+        text = read_csv_text(spark, files, null_value=null_value)
+        missing = [f.name for f in schema.fields if f.name not in text.columns]
+        if missing:
+            raise ValueError(f"CSV files in {folder} lack columns {missing}")
+        parts.append(text.select(*[
+            strict_cast(unescape_marker(F.col(f.name), null_value), f.name, f.dataType).alias(f.name) for f in schema.fields
+        ]))
+    return reduce(DataFrame.union, parts)
 
 
 def validate_csv_folder(
@@ -175,11 +198,12 @@ def validate_csv_folder(
     Files are parsed without a header. A multi-line CSV file is not split,
     so one task reads it start to end and row ids grow through it: a file's
     header is its row with the smallest id. Headers are found with a per-file
-    aggregate (combined map-side) and joined back to the data rows by file;
-    that small table is broadcast when the file count, known from the
-    listing, is at most ``BROADCAST_HEADER_FILES``.
+    aggregate (combined map-side) and joined back to the data rows by file.
+    An empty file counts as a file without a proper header. Fields beyond a
+    file's header belong to no column.
     """
-    width = 2 * len(schema.fields) + 1
+    commas = F.length("header") - F.length(F.replace("header", F.lit(","), F.lit("")))
+    width = 1 + (file_headers(spark, folder).agg(F.max(commas)).first()[0] or 0)
     raw_schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
     opts = read_options(null_value) | {"header": "false", "mode": "PERMISSIVE"}
     reader = spark.read.schema(raw_schema)
@@ -198,10 +222,7 @@ def validate_csv_folder(
     header_names = F.array_sort(F.filter(F.col("header"), lambda x: x.isNotNull()))
     headers = headers.withColumn("ok", header_names == F.array(*[F.lit(n) for n in names]))
 
-    files = len(parsed.inputFiles())
     lookup = headers.select("file", "_first", "header")
-    if files <= BROADCAST_HEADER_FILES:
-        lookup = F.broadcast(lookup)
     data = rows.join(lookup, "file").where(F.col("_row") != F.col("_first"))
 
     types = F.create_map(
@@ -222,9 +243,10 @@ def validate_csv_folder(
         F.count(F.lit(1)).cast("long").alias("row_count"),
         F.coalesce(F.sum("bad"), F.lit(0)).cast("long").alias("bad_values"),
     )
+    files = len(parsed.inputFiles())  # the listing also has the empty files, which no task reads
     file_report = headers.agg(
-        F.count(F.lit(1)).cast("long").alias("file_count"),
-        F.coalesce(F.min(F.col("ok").cast("int")), F.lit(1)).alias("ok"),
+        F.lit(files).cast("long").alias("file_count"),
+        F.when(F.count(F.lit(1)) == files, F.coalesce(F.min(F.col("ok").cast("int")), F.lit(1))).otherwise(0).alias("ok"),
     )
     totals = counts.select(F.struct("row_count", "bad_values")).scalar()
     return file_report.select(

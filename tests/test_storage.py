@@ -166,12 +166,11 @@ def test_log_snapshots_keep_current_tables(spark, scratch_dir):
     assert again.current("mart.a") == store.current("mart.a")
 
 
-def test_validate_folder_same_without_broadcast(spark, scratch_dir, monkeypatch):
+def test_validate_folder_same_without_broadcast(spark, scratch_dir):
     df = spark.createDataFrame(AWKWARD, TEXT_SCHEMA)
     folder = os.path.join(scratch_dir, "t")
     csv_io.export_csv(df.repartition(3), folder)
     broadcast = csv_io.validate_csv_folder(spark, "t", folder, df.schema).collect()
-    monkeypatch.setattr(csv_io, "BROADCAST_HEADER_FILES", 0)
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
