@@ -43,7 +43,7 @@ PERCENT = 75
 #: Shingles are counted by hash, in a table of this fixed size.
 COUNT_BITS = 22
 #: Shingles of the documents that are compared in one task at a time.
-CELL_SHINGLES = 2_000_000
+CELL_SHINGLES = 1_000_000
 #: Up to so many classes under one key are paired, more are gathered.
 PAIRED = 16
 

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text bytes worked on at once; a longer text is one chunk of its own.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 SHINGLE_WORDS = 5
 
 _WORD_BYTE = np.ones(256, bool)
