@@ -65,7 +65,7 @@ def candidate_spans(docs: DataFrame) -> DataFrame:
     pairs = F.transform(F.array(words_of(F.col("text"))), lambda ws: F.transform(ws, lambda w, i: F.xxhash64(w, F.get(ws, i + 1))))[0]
     hits = (
         docs.select("key", F.posexplode(pairs).alias("at", "pair"))
-        .join(_template_places(docs.sparkSession), "pair")
+        .join(F.broadcast(_template_places(docs.sparkSession)), "pair")  # some sixty rows, whatever the texts
         .select("key", "template", "label", "verbatim", "n", (F.col("at") - F.col("place")).alias("diagonal"))
     )
     votes = hits.groupBy("key", "template", "label", "verbatim", "n", "diagonal").agg(F.count("*").alias("votes"))
