@@ -23,12 +23,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rebound.llm.tables import stored
+from rebound.llm.tables import bounded_sample, stored
 from rebound.llm.words import lower_case, text_chunks
 
 SLOTS = 1 << 16
 #: Labelled texts that the trigram distributions are learned from, at most.
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 5_000
 #: Neighbouring trigrams share letters, so each counts as this part of independent evidence.
 TRIGRAM_WEIGHT = 1 / 3
 #: Rows that a parent level (suffix, whole table) is worth next to a host's own.
@@ -63,7 +63,7 @@ def _trigrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def fit_text_model(labelled: DataFrame) -> TextModel:
     """Learn from labelled (text, language) rows; rows with a NULL in either are left out."""
-    some = labelled.where("text IS NOT NULL AND language IS NOT NULL").orderBy(F.xxhash64("text")).limit(SAMPLE_ROWS).toArrow()
+    some = bounded_sample(labelled.where("text IS NOT NULL AND language IS NOT NULL"), SAMPLE_ROWS, "text").toArrow()
     names = np.array(some["language"].to_pylist(), object)
     languages = sorted(set(names))
     counts = np.zeros((SLOTS, len(languages) + 1))

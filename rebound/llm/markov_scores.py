@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rebound.llm.partials import combine_arrays
-from rebound.llm.tables import stored
+from rebound.llm.tables import bounded_sample, stored
 from rebound.llm.words import lower_case, span_hashes, text_chunks, word_spans
 
 STATES = 6
@@ -132,7 +132,7 @@ def expected_counts(model: HiddenMarkovModel, tokens: np.ndarray, bounds: np.nda
 
 def train(texts: DataFrame) -> HiddenMarkovModel:
     """Fit the model on all rows of texts (doc_id, text)."""
-    some = texts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(START_TEXTS).select("text").toPandas()["text"]
+    some = bounded_sample(texts, START_TEXTS, "doc_id").select("text").toPandas()["text"]
     chunks = [token_classes(data, offsets)[:2] for _, data, offsets in text_chunks(pa.array(some, pa.large_string()))]
     model = first_model()
     for _ in range(START_ROUNDS if chunks else 0):

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,3 +35,13 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{shared_folder(spark)}/rebound-llm/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def bounded_sample(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """About this many rows of df, never more, chosen by a hash of keys; all rows of a smaller df.
+
+    Tasks drop the other rows themselves, so what reaches the driver does not grow with the input, as
+    it would with a sorted limit, to which every partition sends its own candidates.
+    """
+    share = min(1.0, rows / max(df.count(), 1))
+    return df.where(F.pmod(F.xxhash64(*keys), F.lit(1 << 30)) < int(share * (1 << 30))).limit(rows)

@@ -7,6 +7,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rebound.llm.tables import bounded_sample
+
 
 def usable(vector: Column) -> Column:
     """Whether a vector is there and all its components are finite numbers."""
@@ -24,7 +26,7 @@ def pack(matrix: np.ndarray) -> list[bytes]:
 
 
 def sample_by_length(df: DataFrame, id_col: str, vector_col: str, rows: int) -> dict[int, np.ndarray]:
-    """At most this many vectors, the same on every run, as one matrix for each vector length."""
-    found = df.orderBy(F.xxhash64(id_col), id_col).limit(rows).select(vector_col).toPandas()[vector_col]
+    """At most this many vectors as one matrix for each vector length."""
+    found = bounded_sample(df, rows, id_col).select(vector_col).toPandas()[vector_col]
     lengths = found.map(len)
     return {n: np.stack(found[lengths == n].tolist()).astype(np.float64) for n in sorted(lengths.unique())}
