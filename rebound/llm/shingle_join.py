@@ -14,7 +14,8 @@ never looked up. Which shingles count as frequent changes the work, never the re
 
 Under a key with few classes all pairs are counted. Two sets whose prefixes have too few keys in common
 cannot reach the threshold even if everything behind the prefixes agrees, so most of these pairs end
-there. The classes under a larger key are gathered around the smallest id, which takes one row per class
+there. A key with more classes is divided by the size of their sets, as sets of very different size are
+never similar, and most of its parts are then small too. The classes under a part that is still large are gathered around the smallest id, which takes one row per class
 and not one per pair. Each gathering is then compared whole, or, where it is large, first with its
 centre and then only for the members that this left unconnected.
 
@@ -25,6 +26,7 @@ each of its texts; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,6 +48,8 @@ COUNT_BITS = 22
 CELL_SHINGLES = 1_000_000
 #: Up to so many classes under one key are paired, more are gathered.
 PAIRED = 16
+#: Sizes of two similar sets differ by a factor of at most 100 / PERCENT, so by less than this one.
+SIZE_STEP = 100 / PERCENT + 0.01
 
 
 def _slot(shingles: np.ndarray) -> np.ndarray:
@@ -180,18 +184,35 @@ def _compare(rows: DataFrame) -> DataFrame:
     return rows.groupBy("centre", "cell").applyInPandas(compare, "a long, b long")
 
 
-def possible_pairs(small: DataFrame, large: DataFrame, heads: DataFrame) -> DataFrame:
+def divide_by_size(crowded: DataFrame, heads: DataFrame) -> DataFrame:
+    """Rows key, band, node, guest, centre and size, so that similar classes under a key share a band of it.
+
+    A class is in the band of its set's size and a guest in the next one. Two similar classes thus
+    meet where the larger one belongs, and guests need not be compared with each other.
+    """
+    band = lambda n: F.floor(F.log(n) / math.log(SIZE_STEP)).cast("int")
+    bands = heads.select("node", band("low").alias("low"), band("high").alias("high"))
+    rows = stored(
+        crowded.join(bands, "node")
+        .select("key", "node", "high", F.explode(F.sequence("low", F.col("high") + 1)).alias("band"))
+        .select("key", "band", "node", (F.col("band") > F.col("high")).alias("guest"))
+    )
+    parts = rows.groupBy("key", "band").agg(F.min("node").alias("centre"), F.max("node").alias("last"), F.count("*").alias("size"), F.min("guest").alias("idle"))
+    return stored(rows.join(parts.where("centre < last AND NOT idle").drop("last", "idle"), ["key", "band"]))
+
+
+def possible_pairs(small: DataFrame, heads: DataFrame) -> DataFrame:
     """Pairs (a, b) under small keys that have enough keys in common to be similar.
 
-    Of two prefixes, all that stands behind the one that ends first is unknown, and so are the common
-    ones among the large keys; everything else that the sets share is a common small key.
+    Of two prefixes, all that stands behind the one that ends first is unknown; everything else that
+    the sets share is a common key. Pairs that also share a large key may be missing: they are gathered.
     """
-    nodes = small.groupBy("key").agg(F.array_sort(F.collect_set("node")).alias("nodes"))
+    nodes = small.groupBy("key", "band").agg(F.array_sort(F.collect_set(F.struct("node", "guest"))).alias("nodes"))
     first = nodes.select("nodes", F.posexplode("nodes").alias("i", "a"))
-    common = first.select("a", F.explode(F.slice("nodes", F.col("i") + 2, PAIRED)).alias("b")).groupBy("a", "b").agg(F.count("*").alias("common"))
-    facts = stored(heads.join(large.groupBy("node").agg(F.count("*").alias("large")), "node", "left").fillna(0, "large"))
-    of = lambda side: facts.select(F.col("node").alias(side), F.struct("n", "singles", "texts", "large").alias(f"of_{side}"))
-    reach = F.expr("common + least(of_a.large, of_b.large) + greatest(of_a.n - of_a.singles, of_b.n - of_b.singles)")
+    met = first.select("a", F.explode(F.slice("nodes", F.col("i") + 2, PAIRED)).alias("b")).where("NOT (a.guest AND b.guest)")
+    common = met.groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b")).agg(F.count("*").alias("common"))
+    of = lambda side: heads.select(F.col("node").alias(side), F.struct("n", "singles", "texts").alias(f"of_{side}"))
+    reach = F.expr("common + greatest(of_a.n - of_a.singles, of_b.n - of_b.singles)")
     most = F.least(reach, F.expr("least(of_a.n, of_b.n)"))
     enough = most * (100 + PERCENT) >= F.expr("of_a.n + of_b.n") * PERCENT
     return common.join(of("a"), "a").join(of("b"), "b").where(enough | F.expr("of_a.texts > 1 OR of_b.texts > 1")).select("a", "b")
@@ -201,14 +222,16 @@ def similar_classes(docs: DataFrame, indexed: DataFrame, heads: DataFrame) -> Da
     """The component of every set class that links with another: node and component.
 
     heads has a row for one document of each class: node, n (shingles), singles, and texts, the
-    number of rows with that id.
+    number of rows with that id, of which the smallest has low and the largest high shingles.
     """
     chosen = membership_filter(heads.select("node"))
-    under = key_rows(indexed, chosen).groupBy("key").agg(F.min("node").alias("centre"), F.max("node").alias("last"), F.count("*").alias("size"))
-    shared = stored(under.where("centre < last").select("key", "centre", "size"))
+    under = key_rows(indexed, chosen).groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("size"))
+    shared = stored(under.where("first < last").select("key", "size"))
     rows = stored(key_rows(indexed, chosen, membership_filter(shared.select("key"))).join(shared, "key"))
-    large = rows.where(F.col("size") > PAIRED)
-    pairs = stored(possible_pairs(rows.where(F.col("size") <= PAIRED), large, heads))
+    divided = divide_by_size(rows.where(F.col("size") > PAIRED), heads)
+    small = rows.where(F.col("size") <= PAIRED).select("key", F.lit(None).cast("int").alias("band"), "node", F.lit(False).alias("guest"))
+    pairs = stored(possible_pairs(small.union(divided.where(F.col("size") <= PAIRED).select(small.columns)), heads))
+    large = divided.where(F.col("size") > PAIRED)
     gathered = pairs.select(F.col("a").alias("centre"), F.explode(F.array("a", "b")).alias("node")).union(large.select("centre", "node")).distinct()
     members = stored(gathered.join(heads.select("node", F.col("n").alias("n_shingles")), "node"))
     sizes = members.groupBy("centre").agg(F.sum("n_shingles").alias("total"))
@@ -262,7 +285,7 @@ def shingle_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     classes = filled.groupBy(*same_set).agg(F.min("doc_id").alias("node"))
     members = stored(filled.select("doc_id", "singles", *same_set).join(classes, same_set))
     repeated = members.groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("a", "b")
-    heads = members.where("doc_id = node").groupBy("node").agg(F.sum("n_shingles").alias("n"), F.min("singles").alias("singles"), F.count("*").alias("texts"))
+    heads = members.where("doc_id = node").groupBy("node").agg(F.sum("n_shingles").alias("n"), F.min("singles").alias("singles"), F.count("*").alias("texts"), F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
     groups = similar_classes(docs, indexed, stored(heads))
     links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(repeated)
     groups = connected_components(links)
