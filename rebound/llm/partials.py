@@ -16,7 +16,7 @@ FILTER_BITS = 25
 def combine_arrays(
     df: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], empty: np.ndarray, combine: np.ufunc = np.add
 ) -> np.ndarray:
-    """Combine the arrays that compute yields for each partition of df, starting from empty.
+    """Combine the arrays that compute yields for each partition of df, starting from empty, which is changed.
 
     All arrays have the length and type of empty. They are combined in layers of tasks, so the driver
     only gets a few of them, however many partitions there are.
@@ -29,7 +29,10 @@ def combine_arrays(
 
     parts = df.mapInArrow(partial, "part binary").rdd.map(lambda row: np.frombuffer(row.part, kind))
     layers = max(2, math.ceil(math.log(max(parts.getNumPartitions(), 2), 4)))
-    return parts.treeAggregate(empty, combine, combine, depth=layers)
+    # Starting from None keeps the empty array out of what is sent to every task.
+    join = lambda a, b: b if a is None else a if b is None else combine(a, b)
+    total = parts.treeAggregate(None, join, join, depth=layers)
+    return empty if total is None else combine(empty, total, out=empty)
 
 
 def _bit(values: np.ndarray) -> np.ndarray:

@@ -72,8 +72,11 @@ def frequency_levels(docs: DataFrame) -> np.ndarray:
 
     counts = combine_arrays(docs.select("text"), count, np.zeros(1 << COUNT_BITS, np.int32))
     mean = counts.mean()
-    stands_out = np.maximum(counts - mean - 4 * np.sqrt(mean) - 1, 0)
-    return np.minimum(np.ceil(64 * np.log2(1 + stands_out)), 2**16 - 1).astype(np.uint16)
+    usual = mean + 4 * np.sqrt(mean) + 1
+    frequent = np.flatnonzero(counts > usual)
+    levels = np.zeros(len(counts), np.uint16)
+    levels[frequent] = np.ceil(64 * np.log2(1 + counts[frequent] - usual))
+    return levels
 
 
 def prefix_keys(shingles: np.ndarray, levels: np.ndarray) -> tuple[int, np.ndarray]:
