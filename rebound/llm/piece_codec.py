@@ -22,14 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rebound.llm.words import text_chunks
+
 SPACE = "▁"
 #: Words: letters or other signs, with the space marks before them. No piece reaches across two words.
 WORD_PATTERN = re.compile(f"{SPACE}*(?:[^\\W\\d_²]+|(?:(?![{SPACE}\n])[\\W\\d_²])+)|{SPACE}+|\n")
-#: Encoded words that a worker process keeps between its tasks, and texts that it encodes at once.
-CACHE_WORDS = 1_000_000
-TEXTS_AT_ONCE = 1024
+#: Encoded words that a worker process keeps between its tasks.
+CACHE_WORDS = 250_000
 #: Checked pairs of neighbouring pieces that a worker process keeps.
-BORDERS = 1_000_000
+BORDERS = 250_000
 
 
 class PieceModel(NamedTuple):
@@ -239,8 +240,8 @@ def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _CODECS.get(model_path) or _CODECS.setdefault(model_path, TextCodec(model))
         for batch in batches:
-            for i in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.slice(i, TEXTS_AT_ONCE)
+            for row, _, offsets in text_chunks(batch.column(1)):
+                part = batch.slice(row, len(offsets) - 1)
                 texts = part.column(1).to_pylist()
                 ids, ends = codec.encode(texts)
                 exact = [codec.decode(ids[a:b]) == text for text, a, b in zip(texts, ends.tolist(), ends[1:].tolist(), strict=False)]
