@@ -50,8 +50,8 @@ def utc_month_start(ts: Column | str) -> Column:
     Computed from the epoch offset, so the result does not depend on the
     session time zone.
     """
-    micros = F.unix_micros(_col(ts))
-    day = F.floor(micros / F.lit(float(_MICROS_PER_DAY))).cast("int")
+    micros, per_day = F.unix_micros(_col(ts)), F.lit(_MICROS_PER_DAY)
+    day = F.call_function("div", micros - F.pmod(micros, per_day), per_day).cast("int")
     return F.trunc(F.date_from_unix_date(day), "month")
 
 

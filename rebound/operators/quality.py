@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rebound.functions.columns import KNOWN_STATUSES, trimmed_status
-from rebound.operators.joins import HotKeys, cached_hot_keys, spread_left_join
 from rebound.schemas import SOURCE_KEYS
 
 # The item references checked against the other tables:
@@ -155,12 +154,20 @@ def duplicate_source_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
     ``row_count`` is the number of rows with that key and ``version_count``
     the number of distinct whole rows among them (NULLs compare equal), so
-    1 means exact copies only. Identical rows are merged map-side first.
+    1 means exact copies only. Rows are told apart by a 128-bit hash, so only
+    keys and hashes are shuffled, never whole rows.
     """
     parts = []
     for table, df in tables.items():
         key = SOURCE_KEYS[table]
-        versions = df.where(F.col(key).isNotNull()).groupBy(*df.columns).count()
+        # Hashes pass over NULLs, so which columns are NULL is hashed as well.
+        whole = [*[F.col(c).isNull() for c in df.columns], *df.columns]
+        versions = (
+            df.where(F.col(key).isNotNull())
+            .select(key, F.xxhash64(*whole).alias("_h1"), F.xxhash64(F.lit(1), *whole).alias("_h2"))
+            .groupBy(key, "_h1", "_h2")
+            .count()
+        )
         per_key = versions.groupBy(key).agg(
             F.sum("count").alias("row_count"), F.count(F.lit(1)).alias("version_count")
         )
@@ -177,12 +184,6 @@ def duplicate_source_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-# Unmatched-value sets up to this many values are broadcast to every task
-# (8 bytes a value, well under Spark's broadcast limits); larger ones are
-# joined with a shuffle.
-BROADCAST_MISSING_VALUES = 2_000_000
-
-
 def unmatched_values(items: DataFrame, column: str, other: DataFrame, other_key: str) -> DataFrame:
     """Distinct non-NULL values of ``items[column]`` that equal no key of
     ``other``. The distinct is combined map-side, so a hot value costs one
@@ -197,44 +198,26 @@ def orphan_order_items(
     customer_orders: DataFrame,
     products: DataFrame,
     users: DataFrame,
-    *,
-    hot_keys: dict[str, HotKeys] | None = None,
-    detect_skew: bool = True,
-    broadcast_limit: int = BROADCAST_MISSING_VALUES,
 ) -> DataFrame:
     """Quarantine list: items (non-NULL id) with a reference that matches
     nothing. One output row per such input row, repeats kept; each
     ``missing_*`` flag is true when that key is non-NULL and unmatched.
 
-    For each reference the unmatched values are found first (one column,
-    distinct, anti join) and counted. A set of at most ``broadcast_limit``
-    values is broadcast, so the items are flagged in one pass without a
-    shuffle; a larger set is joined with the salted shuffle join of
-    ``operators.joins``.
+    For each reference the distinct unmatched values are found first and then
+    left-joined to the items. How to join is left to adaptive execution, which
+    sees how many values there are and splits keys that hold many items.
     """
     items = order_items.where(F.col("id").isNotNull()).select(
         F.col("id").alias("order_item_id"), "order_id", "product_id", "user_id"
     )
+    source, flags = items, []
     others = {"customer_orders": customer_orders, "products": products, "users": users}
-    flags = []
     for column, other, other_key, _ in ITEM_REFERENCES:
-        marker = f"_missing_{column}"
-        missing = unmatched_values(items, column, others[other], other_key).select(
-            F.col("_value").alias(f"_m_{column}"), F.lit(True).alias(marker)
+        missing = unmatched_values(source, column, others[other], other_key).select(
+            F.col("_value").alias(f"_m_{column}")
         )
-        if missing.count() <= broadcast_limit:
-            items = items.join(
-                F.broadcast(missing), items[column] == missing[f"_m_{column}"], "left"
-            )
-        else:
-            if hot_keys is None:
-                columns = [c for c, _, _, _ in ITEM_REFERENCES]
-                hot_keys = (
-                    cached_hot_keys(items, columns, source=order_items) if detect_skew else {}
-                )
-            items = spread_left_join(items, missing, column, f"_m_{column}", hot_keys.get(column))
-        items = items.drop(f"_m_{column}")
-        flags.append(F.coalesce(F.col(marker), F.lit(False)).alias("missing_" + column.replace("_id", "")))
+        items = items.join(missing, F.col(column) == F.col(f"_m_{column}"), "left")
+        flags.append(F.col(f"_m_{column}").isNotNull().alias("missing_" + column.replace("_id", "")))
     out = items.select("order_item_id", "order_id", "product_id", "user_id", *flags)
     return out.where(F.col("missing_order") | F.col("missing_product") | F.col("missing_user"))
 

@@ -19,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rebound.functions.measures import finish_measures, group_raw
+from rebound.functions.columns import month_text, utc_month_start
+from rebound.functions.measures import finish_measures, group_raw, return_rate
 from rebound.operators.marts import CUSTOMER_KEYS
 
 _RATE = "decimal(12,2)"
@@ -114,11 +115,11 @@ def top_customers_by_returns(customers: DataFrame, k: int = 10) -> DataFrame:
     ).limit(k)
 
 
-def overall_return_rate(fact: DataFrame) -> Column:
-    """Returned fact rows over all fact rows, as a scalar subquery: one
-    global aggregate over the ``is_returned`` column, combined map-side."""
-    return fact.agg(
-        (F.count_if("is_returned").cast("double") / F.count(F.lit(1)).cast("double")).alias("p")
+def overall_return_rate(customers: DataFrame) -> Column:
+    """Returned items over all items, as a scalar subquery over the totals of
+    ``marts.customer_returns``, whose shuffle Spark can then use twice."""
+    return customers.agg(
+        (F.sum("total_returns").cast("double") / F.sum("total_orders").cast("double")).alias("p")
     ).scalar()
 
 
@@ -148,6 +149,34 @@ def unusual_returners(
     )
 
 
+def repurchase_after_return(fact: DataFrame, window_days: int = 180) -> DataFrame:
+    """How many customers buy again, by whether they returned something from
+    their first order, per UTC month of that order.
+
+    A repeat customer has another order time after the first and at most
+    ``window_days`` later. Customers whose window is not over at the latest
+    order time are left out, as are rows without a customer or an order time.
+    Only the first two order times of a customer are needed, which Spark picks
+    in each task before the shuffle, so a bulk buyer costs two rows per task.
+    """
+    known = fact.where(F.col("user_id").isNotNull() & F.col("order_date").isNotNull())
+    times = known.groupBy("user_id", "order_date").agg(F.bool_or("is_returned").alias("returned"))
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy("order_date"))
+    customers = times.withColumn("place", place).where("place <= 2").groupBy("user_id").agg(
+        F.min("order_date").alias("first"),
+        F.max("order_date").alias("next"),
+        F.min_by("returned", "place").alias("first_returned"),
+    )
+    window = F.make_dt_interval(hours=F.lit(24 * window_days))
+    over = F.col("first") <= times.agg(F.max("order_date")).scalar() - window
+    again = (F.col("next") > F.col("first")) & (F.col("next") <= F.col("first") + window)
+    out = customers.where(over).groupBy(month_text(utc_month_start("first")).alias("month"), "first_returned").agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(again).alias("repeat_customers")
+    )
+    rate = return_rate(F.col("repeat_customers"), F.col("customers"))
+    return out.withColumn("repeat_rate_pct", rate).orderBy("month", "first_returned")
+
+
 def top_loss_skus_per_category(fact: DataFrame, k: int = 5, min_items: int = 10) -> DataFrame:
     """Within each product category, the ``k`` products losing the most
     revenue to returns among those with at least ``min_items`` items.

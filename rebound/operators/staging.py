@@ -21,7 +21,7 @@ from rebound.functions.columns import (
     utc_month_start,
 )
 from rebound.operators.joins import HotKeys, cached_hot_keys, spread_left_join
-from rebound.schemas import FACT_COLUMNS
+from rebound.schemas import FACT_COLUMNS, ORDER_ITEMS
 
 JOIN_KEYS = ("order_id", "product_id", "user_id")
 
@@ -163,6 +163,19 @@ def stg_order_items(
     return project_rename(joined, [*product_extra, *user_extra])
 
 
+def current_order_items(order_items: DataFrame) -> DataFrame:
+    """One row per non-NULL item id: its newest version, as a whole row.
+
+    The newest version has the latest of its four times; ties go to the row
+    that is greater column by column, NULL below every value. Versions are
+    compared map-side, so each task sends one row per item.
+    """
+    columns = ORDER_ITEMS.fieldNames()
+    latest = F.greatest("created_at", "shipped_at", "delivered_at", "returned_at")
+    newest = F.max(F.struct(latest.alias("_latest"), *columns)).alias("_row")
+    return filter_valid_items(order_items).groupBy("id").agg(newest).select(*[f"_row.{c}" for c in columns])
+
+
 # -- the building blocks on their own --------------------------------------
 
 

@@ -247,12 +247,19 @@ def top_customers_by_returns(spark: SparkSession, source_dir: str, k: int = 10)
 def unusual_returners(
     spark: SparkSession, source_dir: str, min_items: int = 5, z: float = 2.0
 ) -> DataFrame:
-    """Customers whose returns are improbably many. The report reads the
-    fact table twice (overall rate, customer groups), so it works from a
-    stored fact table for these inputs, storing one first if needed."""
-    fact = layout.read_fact(spark, ensure_fact_table(spark, source_dir))
-    customers = marts.customer_returns(fact)
-    return reports.unusual_returners(customers, reports.overall_return_rate(fact), min_items, z)
+    """Customers whose returns are improbably many; writes nothing."""
+    customers = marts.customer_returns(build_fact(spark, source_dir))
+    return reports.unusual_returners(customers, reports.overall_return_rate(customers), min_items, z)
+
+
+def repurchase_after_return(spark: SparkSession, source_dir: str, window_days: int = 180) -> DataFrame:
+    """Whether customers who return from their first order buy again less often."""
+    return reports.repurchase_after_return(build_fact(spark, source_dir), window_days)
+
+
+def current_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The newest version of every order item, so that no sale counts twice."""
+    return staging.current_order_items(read_sources(spark, source_dir)["order_items"])
 
 
 # -- data quality over the sources ---------------------------------------

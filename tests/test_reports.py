@@ -182,7 +182,7 @@ def test_duplicate_keys_tell_copies_from_versions(spark):
     assert got == [("products", 1, 2, 1), ("products", 2, 3, 2)]
 
 
-def test_orphan_items_same_with_broadcast_or_shuffle(spark):
+def test_orphan_items(spark):
     from collections import Counter
 
     items = spark.createDataFrame(
@@ -209,9 +209,58 @@ def test_orphan_items_same_with_broadcast_or_shuffle(spark):
             (6, 98, 8, 556, True, True, True),
         ]
     )
-    for limit in (0, 1_000):
-        got = quality.orphan_order_items(items, orders, products, users, broadcast_limit=limit)
-        assert Counter(tuple(r) for r in got.collect()) == expected, limit
+    got = quality.orphan_order_items(items, orders, products, users)
+    assert Counter(tuple(r) for r in got.collect()) == expected
+
+
+def test_duplicate_keys_tell_null_columns_apart(spark):
+    users = spark.createDataFrame([(1, "x", None), (1, None, "x")], "id bigint, first_name string, last_name string")
+    assert rows(quality.duplicate_source_keys({"users": users})) == [("users", 1, 2, 2)]
+
+
+def test_current_items_keep_the_newest_whole_row(spark):
+    import datetime as dt
+
+    from rebound.operators import staging
+    from rebound.schemas import ORDER_ITEMS
+
+    t = [dt.datetime(2024, 1, day) for day in range(1, 5)]
+    newest = (1, 10, 5, 7, 1, "Returned", t[0], t[1], None, t[3], None)
+    tie = (2, 11, 5, 7, 1, "b", t[0], None, None, None, 1.0)
+    items = spark.createDataFrame(
+        [
+            (1, 10, 5, 7, 1, "Shipped", t[0], t[1], t[2], None, 9.0), newest, newest,
+            (2, 11, 5, None, 9, "z", t[0], None, None, None, 9.0), tie, (2, 11, 5, 7, 1, "b", t[0], None, None, None, None),
+            (None, 12, 5, 7, 1, "b", t[3], None, None, None, 1.0),
+        ],
+        ORDER_ITEMS,
+    )
+    current = staging.current_order_items(items)
+    assert sorted(rows(current)) == [newest, tie]
+    assert sorted(rows(staging.current_order_items(current))) == [newest, tie]
+
+
+def test_repurchase_after_return(spark):
+    import datetime as dt
+
+    t, day = dt.datetime(2024, 1, 31, 23), dt.timedelta(days=1)
+    fact = spark.createDataFrame(
+        [
+            (1, t, False), (1, t, True), (1, t + 180 * day, False),  # returned, and back on the last day
+            (2, t, False), (2, t + 181 * day, True),  # back too late
+            (3, t + day, True), (3, t + day, True),
+            (4, t + 10 * day, False), (4, t + 11 * day, False), (4, t + 12 * day, False),
+            (5, t + 200 * day, True),  # the time of this customer is not over
+            (None, t, True), (6, None, True),
+        ],
+        "user_id bigint, order_date timestamp, is_returned boolean",
+    )
+    assert rows(reports.repurchase_after_return(fact)) == [
+        ("2024-01-01", False, 1, 0, 0.0),
+        ("2024-01-01", True, 1, 1, 100.0),
+        ("2024-02-01", False, 1, 1, 100.0),
+        ("2024-02-01", True, 1, 0, 0.0),
+    ]
 
 
 def test_return_delay_by_month(spark):
