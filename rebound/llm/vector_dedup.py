@@ -1,14 +1,15 @@
-"""Link embeddings whose cosine is at least a threshold, with an inverted index of quantised residuals.
+"""Link embeddings whose cosine is at least a threshold, exactly, with lists around coarse centroids.
 
-Each vector belongs to the list of its nearest coarse centroid and is stored as the codes of what is
-left after subtracting it, one code for each part of the vector. A vector searches the lists of its
-nearest PROBES centroids: tables of distances from its parts to all codewords give approximate
-distances to a whole list by lookup, every vector that could be close enough given its own coding
-error is kept, and these are compared by exact cosine in double precision.
+Each vector belongs to the list of its nearest centroid, and every list knows the angle within which
+all its vectors lie. Angles obey the triangle inequality, so a vector that is further from a centroid
+than this angle and the one of the threshold together has no link into that list. Lists are put into
+shards, neighbouring ones together, and a vector is compared with every shard that has a list which
+this does not rule out, as one matrix product in double precision.
 
-Two vectors are found if either one searches the other's list. Measured against comparing all pairs,
-this finds practically every link (see the tests). Equal vectors are indexed once and counted as
-often as they occur. Centroids and codewords are fitted on at most SAMPLE_ROWS vectors; all are indexed.
+Tight groups are thus compared only with what is near them. Where vectors are spread evenly over many
+dimensions hardly a list can be ruled out, and the work approaches that of comparing all pairs. Equal
+vectors are compared once and counted as often as they occur. Centroids are fitted on at most
+SAMPLE_ROWS vectors; they change the work, never the result.
 
 Defined cases: vectors that are NULL, zero, or hold NULL or non-finite components link with nothing,
 nor do vectors of different length; an empty table gives an empty result.
@@ -31,17 +32,18 @@ from rebound.llm.vectors import pack, sample_by_length, unpack, usable
 SAMPLE_ROWS = 20_000
 #: Coarse lists grow with the square root of the number of vectors, up to this many.
 MAX_LISTS = 4_096
-PROBES = 16
-PARTS, CODEWORDS = 8, 64
-#: Entries and searching vectors that one task compares at a time.
-CELL_ENTRIES, CELL_SEARCHES = 4_096, 16_384
+#: Vectors in a shard, and searching ones, that one task compares at a time.
+CELL_ROWS = 16_384
 
 
-class Index(NamedTuple):
-    """Unit-length coarse centroids, and for each part of the vector its columns and codewords."""
+class Shards(NamedTuple):
+    """Lists in the order of their shards: centroids, the least cosine that can reach each, and where shards start."""
 
     centroids: np.ndarray
-    parts: list[tuple[np.ndarray, np.ndarray]]
+    reach: np.ndarray
+    starts: np.ndarray
+    #: The shard of each list by its number.
+    of_list: np.ndarray
 
 
 def _nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -60,59 +62,49 @@ def _cluster(rows: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
-def fit_index(sample: np.ndarray, lists: int) -> Index:
-    units = sample / np.linalg.norm(sample, axis=1, keepdims=True)
-    centroids = _cluster(units, lists)
-    centroids /= np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-12)
-    residuals = units - centroids[(units @ centroids.T).argmax(axis=1)]
-    parts = [columns for columns in np.array_split(np.arange(sample.shape[1]), PARTS) if len(columns)]
-    return Index(centroids, [(columns, _cluster(residuals[:, columns], CODEWORDS)) for columns in parts])
-
-
-def links_in_cell(entries: pd.DataFrame, searches: pd.DataFrame, index: Index, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Positions (search, entry) of the pairs found in one list, each pair only from one of its two sides."""
-    vectors, codes, errors = unpack(entries["vector"]), unpack(entries["codes"], np.uint8), entries["error"].to_numpy()
-    ids, probes = entries["id"].to_numpy(), unpack(entries["probes"], np.int32)
-    home = int(entries["list"].iloc[0])
-    reach = (np.sqrt(2 - 2 * min_cosine) + errors + 1e-9) ** 2
-    asked, asked_ids, asked_homes = unpack(searches["vector"]), searches["id"].to_numpy(), searches["home"].to_numpy()
-    found = []
-    step = max(1, 4_000_000 // len(entries))
+def fit_centroids(sample: np.ndarray, lists: int) -> np.ndarray:
+    """Centroids of unit length."""
+    centroids = _cluster(sample / np.linalg.norm(sample, axis=1, keepdims=True), lists)
+    return centroids / np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-12)
+
+
+def make_shards(centroids: np.ndarray, lists: pd.DataFrame, min_cosine: float) -> Shards:
+    """Put lists (list, size, and least, the smallest cosine with its centroid) into shards of about CELL_ROWS vectors."""
+    used = centroids[lists["list"]]
+    near = _nearest(used, _cluster(used, -(-int(lists["size"].sum()) // CELL_ROWS)))
+    lists = lists.iloc[np.argsort(near, kind="stable")]
+    shard = np.unique((lists["size"].cumsum() - lists["size"]).to_numpy() // CELL_ROWS, return_inverse=True)[1]
+    angle = np.arccos(np.clip(lists["least"], -1, 1)) + np.arccos(np.clip(min_cosine, -1, 1))
+    of_list = np.zeros(len(centroids), np.int32)
+    of_list[lists["list"]] = shard
+    return Shards(centroids[lists["list"]], np.cos(np.minimum(angle, np.pi)).to_numpy() - 1e-7, np.flatnonzero(np.diff(shard, prepend=-1)), of_list)
+
+
+def links_in_cell(entries: pd.DataFrame, searches: pd.DataFrame, min_cosine: float) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int]]]:
+    """Linked vectors of each search and of each entry, and links (search, entry) that connect all of these.
+
+    Two vectors of the same shard meet twice and count only when the smaller id searches.
+    """
+    vectors, ids, copies = unpack(entries["vector"]), entries["id"].to_numpy(), entries["copies"].to_numpy(np.float64)
+    asked, asked_ids, asked_copies = unpack(searches["vector"]), searches["id"].to_numpy(), searches["copies"].to_numpy(np.float64)
+    guest = (searches["home"] != entries["home"].iloc[0]).to_numpy()
+    of_search, of_entry = np.zeros(len(asked)), np.zeros(len(vectors))
+    group, links = np.arange(len(vectors)), []
+    step = max(1, 4_000_000 // len(vectors))
     for begin in range(0, len(asked), step):
-        block = asked[begin : begin + step]
-        residual = block - index.centroids[home]
-        distance = np.zeros((len(block), len(entries)))
-        for part, (columns, words) in enumerate(index.parts):
-            own = residual[:, columns]
-            table = (own**2).sum(axis=1)[:, None] - 2 * own @ words.T + (words**2).sum(axis=1)
-            distance += table[:, codes[:, part]]
-        near, entry = np.nonzero(distance <= reach)
-        near += begin
-        mutual = (probes[entry] == asked_homes[near, None]).any(axis=1)
-        once = np.where(mutual, asked_ids[near] < ids[entry], asked_ids[near] != ids[entry])
-        near, entry = near[once], entry[once]
-        for some in np.array_split(np.arange(len(near)), len(near) // 200_000 + 1):
-            close = np.einsum("ij,ij->i", asked[near[some]], vectors[entry[some]]) >= min_cosine
-            found.append((near[some][close], entry[some][close]))
-    return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
-
-
-def _spanning(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
-    """Of these links, as many as are needed to connect the same nodes."""
-    root: dict[int, int] = {}
-
-    def find(x: int) -> int:
-        while (up := root.setdefault(x, x)) != x:
-            root[x] = x = root[up]
-        return x
-
-    out = []
-    for x, y in zip(a.tolist(), b.tolist(), strict=True):
-        p, q = find(x), find(y)
-        if p != q:
-            root[max(p, q)] = min(p, q)
-            out.append((x, y))
-    return out
+        close = asked[begin : begin + step] @ vectors.T >= min_cosine
+        rows = np.flatnonzero(close.any(axis=1))
+        close, rows = close[rows], rows + begin
+        close &= guest[rows, None] | (asked_ids[rows, None] < ids)
+        of_search[rows] = close @ copies
+        of_entry += asked_copies[rows] @ close
+        for i, row in zip(rows.tolist(), close, strict=True):
+            near = np.flatnonzero(row)
+            groups, first = np.unique(group[near], return_index=True)
+            links += [(i, j) for j in near[first].tolist()]
+            if len(groups) > 1:
+                group[np.isin(group, groups)] = groups[0]
+    return of_search, of_entry, links
 
 
 def link_vectors(vectors: DataFrame, min_cosine: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -126,54 +118,65 @@ def link_vectors(vectors: DataFrame, min_cosine: float = 0.9, id_col: str = "vec
     good = given.where(usable(F.col("vector")) & F.col("vec_id").isNotNull()).where(size > 0)
     classes = stored(good.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
     lists = int(min(MAX_LISTS, max(1, classes.count() ** 0.5)))
-    fitted = {n: fit_index(sample, lists) for n, sample in sample_by_length(classes, "id", "vector", SAMPLE_ROWS).items()}
+    fitted = {n: fit_centroids(sample, lists) for n, sample in sample_by_length(classes, "id", "vector", SAMPLE_ROWS).items()}
 
-    def index_for(n: int) -> Index:
-        """The fitted index; vectors of a length that the sample lacks form one list without codes."""
-        return fitted.get(n) or Index(np.zeros((1, n)), [(np.arange(n), np.zeros((1, n)))])
+    def centroids_for(n: int) -> np.ndarray:
+        """The fitted centroids; vectors of a length that the sample lacks form one list."""
+        return fitted.get(n, np.zeros((1, n)))
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for n, rows in batch.groupby(batch["vector"].map(len)):
-                units = np.stack(rows["vector"].tolist())
-                units = units / np.abs(units).max(axis=1, keepdims=True)
-                units /= np.linalg.norm(units, axis=1, keepdims=True)
-                index = index_for(n)
-                probes = np.argsort(-(units @ index.centroids.T), axis=1, kind="stable")[:, :PROBES].astype(np.int32)
-                residual = units - index.centroids[probes[:, 0]]
-                codes = np.stack([_nearest(residual[:, columns], words) for columns, words in index.parts], axis=1).astype(np.uint8)
-                coded = np.concatenate([words[codes[:, i]] for i, (_, words) in enumerate(index.parts)], axis=1)
-                yield pd.DataFrame({
-                    "n": n, "id": rows["id"], "copies": rows["copies"], "home": probes[:, 0], "lists": list(probes), "probes": pack(probes),
-                    "vector": pack(units), "codes": pack(codes), "error": np.linalg.norm(residual - coded, axis=1),
-                })
-
-    indexed = stored(classes.mapInPandas(assign, "n int, id long, copies long, home int, lists array<int>, probes binary, vector binary, codes binary, error double"))
-    entries = indexed.groupBy("n", F.col("home").alias("list")).agg(F.ceil(F.count("*") / CELL_ENTRIES).cast("int").alias("blocks"))
-    searched = indexed.select("n", F.explode("lists").alias("list")).groupBy("n", "list").agg(F.ceil(F.count("*") / CELL_SEARCHES).cast("int").alias("strips"))
-    grid = entries.join(searched, ["n", "list"])
+                for begin in range(0, len(rows), 1_000):
+                    some = rows.iloc[begin : begin + 1_000]
+                    units = np.stack(some["vector"].tolist())
+                    units = units / np.abs(units).max(axis=1, keepdims=True)
+                    units /= np.linalg.norm(units, axis=1, keepdims=True)
+                    cosines = units @ centroids_for(n).T
+                    yield pd.DataFrame({"n": n, "id": some["id"], "copies": some["copies"], "list": cosines.argmax(axis=1), "cosine": cosines.max(axis=1), "vector": pack(units)})
+
+    assigned = stored(classes.mapInPandas(assign, "n int, id long, copies long, list int, cosine double, vector binary"))
+    found_lists = assigned.groupBy("n", "list").agg(F.count("*").alias("size"), F.min("cosine").alias("least")).orderBy("n", "list").toPandas()
+    shards = {n: make_shards(centroids_for(n), own, min_cosine) for n, own in found_lists.groupby("n")}
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each vector's own shard, and the shards from there on that it may link into: the others search its own."""
+        for batch in batches:
+            for n, rows in batch.groupby("n"):
+                for begin in range(0, len(rows), 1_000):
+                    some, own = rows.iloc[begin : begin + 1_000], shards[n]
+                    home = own.of_list[some["list"]]
+                    reached = np.logical_or.reduceat(unpack(some["vector"]) @ own.centroids.T >= own.reach, own.starts, axis=1)
+                    reached &= np.arange(len(own.starts)) >= home[:, None]
+                    yield some[["n", "id", "copies", "vector"]].assign(home=home, shards=[np.flatnonzero(row) for row in reached])
+
+    indexed = stored(assigned.mapInPandas(search, "n int, id long, copies long, vector binary, home int, shards array<int>"))
+    entries = indexed.groupBy("n", F.col("home").alias("shard")).agg(F.ceil(F.count("*") / CELL_ROWS).cast("int").alias("blocks"))
+    searched = indexed.select("n", F.explode("shards").alias("shard")).groupBy("n", "shard").agg(F.ceil(F.count("*") / CELL_ROWS).cast("int").alias("strips"))
+    grid = entries.join(searched, ["n", "shard"])
     block, strip = F.pmod(F.xxhash64("id"), "blocks").cast("int"), F.pmod(F.xxhash64("id", F.lit(1)), "strips").cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    columns = ["id", "copies", "home", "probes", "vector", "codes", "error"]
-    stores = indexed.withColumn("list", F.col("home")).join(grid, ["n", "list"]).select("n", "list", block.alias("block"), every("strips").alias("strip"), F.lit(False).alias("search"), *columns)
+    columns = ["id", "copies", "home", "vector"]
+    stores = indexed.withColumn("shard", F.col("home")).join(grid, ["n", "shard"]).select("n", "shard", block.alias("block"), every("strips").alias("strip"), F.lit(False).alias("search"), *columns)
     asks = (
-        indexed.select("*", F.explode("lists").alias("list")).join(grid, ["n", "list"])
-        .select("n", "list", every("blocks").alias("block"), strip.alias("strip"), F.lit(True).alias("search"), *columns)
+        indexed.select("*", F.explode("shards").alias("shard")).join(grid, ["n", "shard"])
+        .select("n", "shard", every("blocks").alias("block"), strip.alias("strip"), F.lit(True).alias("search"), *columns)
     )
 
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
         searches, there = cell[cell["search"]], cell[~cell["search"]]
-        out = []
-        if len(searches) and len(there):
-            a, b = links_in_cell(there, searches, index_for(int(cell["n"].iloc[0])), min_cosine)
-            a_ids, b_ids = searches["id"].to_numpy()[a], there["id"].to_numpy()[b]
-            counted = pd.concat([
-                pd.Series(there["copies"].to_numpy()[b], a_ids), pd.Series(searches["copies"].to_numpy()[a], b_ids)
-            ]).groupby(level=0).sum()
-            out = [(x, x, n) for x, n in counted.items()] + [(x, y, 0) for x, y in _spanning(a_ids, b_ids)]
-        return pd.DataFrame(out, columns=["a", "b", "n"], dtype="int64")
-
-    found = stored(stores.union(asks).groupBy("n", "list", "block", "strip").applyInPandas(compare, "a long, b long, n long"))
+        if not len(searches) or not len(there):
+            return pd.DataFrame([], columns=["a", "b", "n"], dtype="int64")
+        of_search, of_entry, links = links_in_cell(there, searches, min_cosine)
+        asked, ids = searches["id"].to_numpy(), there["id"].to_numpy()
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        x, y = np.flatnonzero(of_search), np.flatnonzero(of_entry)
+        return pd.DataFrame({
+            "a": np.concatenate((asked[x], ids[y], asked[a])), "b": np.concatenate((asked[x], ids[y], ids[b])),
+            "n": np.concatenate((of_search[x], of_entry[y], np.zeros(len(a)))).astype(np.int64),
+        })
+
+    found = stored(stores.union(asks).groupBy("n", "shard", "block", "strip").applyInPandas(compare, "a long, b long, n long"))
     groups = connected_components(found.select("a", "b"))
     counts = found.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("links"))
     placed = (

@@ -33,6 +33,20 @@ def test_links_equal_all_pairs(table, vectors):
     assert all(found[i].n_links == 0 and found[i].kept for i in (1000, 1050, 1100, 1150, 1200))
 
 
+def test_every_link_in_a_large_near_group_is_found(spark, monkeypatch):
+    random = np.random.default_rng(2)
+    group = random.normal(size=32) + random.normal(size=(1500, 32)) * 0.2
+    vectors = np.concatenate([random.normal(size=(1500, 32)), group])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (units @ units.T >= 0.9).sum(axis=1) - 1
+    table = spark.createDataFrame([*enumerate(vectors.tolist())], "vec_id long, embedding array<double>").cache()
+    for rows in (vector_dedup.CELL_ROWS, 400):
+        monkeypatch.setattr(vector_dedup, "CELL_ROWS", rows)
+        found = {r.vec_id: r for r in vector_dedup.link_vectors(table).collect()}
+        assert [found[i].n_links for i in range(len(vectors))] == links.tolist()
+        assert {found[i].component_id for i in np.flatnonzero(links > 1000)} == {1500}
+
+
 def test_search_is_exact(table, vectors):
     whole = np.floor(256 * np.concatenate([vectors, np.zeros((1, 16))])).astype(np.int64)
     ids = np.array([*range(len(vectors)), 1050])
