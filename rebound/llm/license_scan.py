@@ -7,7 +7,9 @@ dropped spreads them over neighbouring diagonals, which are merged. Each span fo
 compared word by word with the text.
 
 Short phrases count only where they stand verbatim. Longer notices may differ a little: at least
-three quarters of their words must stand in the span.
+three quarters of their words must stand in the span. Notices of different licenses can differ by a single
+word, so the word that names the license must stand at its place, moved by no more than the words added
+or dropped, and the span must not hold a word that makes it another license.
 
 Defined cases: a NULL or empty text has no words and no labels; repeated rows each get the same
 result; an empty table gives an empty result.
@@ -37,6 +39,10 @@ NOTICES = {
     "licensed under cc by nc 4 0": "cc-by-nc",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
 }
+#: The word of a label's notice that names the license.
+NAMED_BY = {"apache": "apache", "cc-by-nc": "nc", "mpl": "mozilla"}
+#: Words that turn a label's notice into that of another license: CC BY-NC-SA and CC BY-NC-ND, Boost.
+OTHER_LICENSE = {"cc-by-nc": ["sa", "nd"], "mit": ["organization"]}
 #: Diagonals at most this far apart belong to one notice.
 MERGE_DIAGONALS = 2
 MIN_SHARE = 0.75
@@ -58,7 +64,9 @@ def _template_places(spark) -> DataFrame:
 
 
 def candidate_spans(docs: DataFrame) -> DataFrame:
-    """Spans that may hold a template: key (of the row) and spans, an array of (template, label, verbatim, start, length).
+    """Spans that may hold a template: key (of the row) and spans, an array of (template, label, verbatim, start, length, first, last).
+
+    first and last are the diagonals that the span covers.
 
     docs has the columns key and text.
     """
@@ -78,10 +86,26 @@ def candidate_spans(docs: DataFrame) -> DataFrame:
     )
     likely = merged.where(F.when(F.col("verbatim"), F.col("votes") >= F.col("n") - 1).otherwise(F.col("votes") >= F.col("n") / 2))
     start = F.greatest(F.col("first"), F.lit(0))
-    span = F.struct("template", "label", "verbatim", start.alias("start"), (F.col("last") + F.col("n") - start).alias("length"))
+    span = F.struct("template", "label", "verbatim", start.alias("start"), (F.col("last") + F.col("n") - start).alias("length"), "first", "last")
     return likely.groupBy("key").agg(F.collect_list(span).alias("spans"))
 
 
+def _names_license(words: Column, there: Column, span: Column) -> Column:
+    """Whether a notice's span names the license of its label and no other one."""
+    right = F.lit(True)
+    for template, label in NOTICES.items():
+        checks = []
+        if label in NAMED_BY:
+            place = template.split().index(NAMED_BY[label])
+            begin, end = (F.greatest(span[side] + place, F.lit(0)) for side in ("first", "last"))
+            checks.append(F.array_contains(F.slice(words, begin + 1, end - begin + 1), NAMED_BY[label]))
+        if label in OTHER_LICENSE:
+            checks.append(~F.arrays_overlap(there, F.array(*map(F.lit, OTHER_LICENSE[label]))))
+        for check in checks:
+            right = right & ((span["template"] != template) | check)
+    return right
+
+
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score.
 
@@ -95,7 +119,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         wanted = F.array_distinct(F.split(span["template"], " "))
         there = F.slice(words, span["start"] + 1, span["length"])
         exact = F.when(F.array_join(there, " ") == span["template"], 1.0).otherwise(0.0)
-        return F.when(span["verbatim"], exact).otherwise(F.size(F.array_intersect(wanted, there)) / F.size(wanted))
+        similar = F.when(_names_license(words, there, span), F.size(F.array_intersect(wanted, there)) / F.size(wanted)).otherwise(0.0)
+        return F.when(span["verbatim"], exact).otherwise(similar)
 
     checked = F.transform(
         F.coalesce("spans", F.lit([]).cast(spans.schema["spans"].dataType)),

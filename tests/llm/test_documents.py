@@ -90,6 +90,24 @@ def test_license_phrases_equal_brute_force(docs, rows):
     assert [(r.labels, r.base_labels, r.n_base, r.first_word, r.score) for r in labelled] == [("mit", "mit", 1, 3, 1.0)]
 
 
+def test_notices_get_the_label_of_their_own_license(spark):
+    notices = {
+        "Licensed under CC BY 4.0": "", "Licensed under CC BY-SA 4.0": "", "Licensed under CC BY-NC-SA 4.0": "",
+        "Licensed under the Mozilla Public License, Version 2.0": "", "Licensed under the Eclipse Public License, Version 2.0": "",
+        "licensed under the GNU General Public License version 2": "gpl", "licensed under the GNU General Public License version 2.0": "gpl",
+        "This Source Code Form is subject to the terms of the Eclipse Public License": "",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy": "",
+        "Licensed under CC BY-NC 4.0": "cc-by-nc", "See: licensed under CC BY-NC 3.0": "cc-by-nc",
+        "Licensed under the Apache License, Version 2.0": "apache", "Licensed under the Apache Software License, Version 2.0": "apache",
+        "under the Apache License, Version 2.0": "apache",
+        "This Source Code Form is subject to the terms of the Mozilla Public License": "mpl",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
+    }
+    table = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in license_scan.scan_licenses(table).collect()}
+    assert {text: found[i] for i, text in enumerate(notices)} == notices
+
+
 def test_token_counts_equal_the_library(docs, rows):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
