@@ -117,19 +117,20 @@ def index_documents(docs: DataFrame, levels: np.ndarray) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(index, "doc_id long, n_shingles long, singles long, print1 long, print2 long, keys array<long>")
 
 
-def linked_in_cell(sets: list[np.ndarray], probes: np.ndarray) -> list[tuple[int, int]]:
+def linked_in_cell(sets: list[np.ndarray], probes: np.ndarray, known: np.ndarray) -> list[tuple[int, int]]:
     """Links that connect the sets of one cell: each pair found joins two groups not yet connected.
 
-    Only sets marked in probes are compared with the others, and only while they are not connected
-    with the first one; two sets in different groups always have such a member between them.
+    Sets with the same value in known are connected from the start. Only sets marked in probes are
+    compared with the others. One that is connected with the first set is left out once all sets that
+    are no probes are connected with it too: a probe in another group is compared itself.
     """
     sizes = np.array(list(map(len, sets)))
     _, tokens = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.cumsum([0, *sizes[:-1]])
-    group, links = np.arange(len(sets)), []
+    group, links = np.unique(known, return_inverse=True)[1], []
     marked = np.zeros(tokens.max() + 1, bool)
     for i in np.flatnonzero(probes):
-        if i and group[i] == group[0]:
+        if i and group[i] == group[0] and (group[~probes] == group[0]).all():
             continue
         own = tokens[starts[i] : starts[i] + sizes[i]]
         marked[own] = True
@@ -175,12 +176,12 @@ def texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _compare(rows: DataFrame) -> DataFrame:
-    """Links within each cell. rows: centre, cell, node, probe and text; the centre's row comes first."""
+    """Links within each cell. rows: centre, cell, node, known (the component so far), probe and text; the centre's row comes first."""
 
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
         cell = cell.sort_values(["first", "node"], ascending=[False, True], kind="stable")
         sets = [s for _, data, offsets in text_chunks(pa.array(cell["text"], pa.large_string())) for s in shingle_sets(data, offsets)]
-        links = linked_in_cell(sets, cell["probe"].to_numpy())
+        links = linked_in_cell(sets, cell["probe"].to_numpy(), cell["known"].to_numpy())
         ids = cell["node"].to_numpy()
         return pd.DataFrame([(ids[i], ids[j]) for i, j in links], columns=["a", "b"], dtype="int64")
 
@@ -246,7 +247,7 @@ def similar_classes(docs: DataFrame, indexed: DataFrame, heads: DataFrame) -> Da
     own_cell = F.pmod(F.xxhash64("node"), F.col("cells")).cast("int")
     first = member_rows.select(
         "centre", F.explode(F.when(centre, F.sequence(F.lit(0), F.col("cells") - 1)).otherwise(F.array(own_cell))).alias("cell"),
-        "node", centre.alias("first"), F.lit(True).alias("probe"),
+        "node", F.col("node").alias("known"), centre.alias("first"), F.lit(True).alias("probe"),
     )
     texts = texts_of(docs, members.select("node"))
     links = stored(_compare(first.join(texts, "node")))
@@ -258,20 +259,20 @@ def similar_classes(docs: DataFrame, indexed: DataFrame, heads: DataFrame) -> Da
         return groups
     of = lambda column, name: groups.select(F.col("node").alias(column), F.col("component").alias(name))
     placed = large.join(of("node", "g"), "node", "left").join(of("centre", "c"), "centre", "left")
-    apart = F.coalesce("g", "node") != F.coalesce("c", "centre")
-    placed = stored(placed.select("centre", "node", "n_shingles", "cells", apart.alias("apart")))
+    known = F.coalesce("g", "node")
+    placed = stored(placed.select("centre", "node", "n_shingles", "cells", known.alias("known"), (known != F.coalesce("c", "centre")).alias("apart")))
     probes = placed.where("apart").groupBy("centre").agg(F.ceil(F.sum("n_shingles") / CELL_SHINGLES).cast("int").alias("strips"))
     grid = placed.join(probes, "centre")
     strip = F.pmod(F.xxhash64("node", F.lit(1)), F.col("strips")).cast("int")
     asked = grid.where("apart").select(
-        "centre", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("column"), strip.alias("strip"), "cells", "node", F.lit(True).alias("probe")
+        "centre", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("column"), strip.alias("strip"), "cells", "node", "known", F.lit(True).alias("probe")
     )
     others = grid.select(
-        "centre", own_cell.alias("column"), F.explode(F.sequence(F.lit(0), F.col("strips") - 1)).alias("strip"), "cells", "node", F.lit(False).alias("probe")
+        "centre", own_cell.alias("column"), F.explode(F.sequence(F.lit(0), F.col("strips") - 1)).alias("strip"), "cells", "node", "known", F.lit(False).alias("probe")
     )
     second = (
         asked.unionByName(others)
-        .groupBy("centre", (F.col("strip") * F.col("cells") + F.col("column")).alias("cell"), "node")
+        .groupBy("centre", (F.col("strip") * F.col("cells") + F.col("column")).alias("cell"), "node", "known")
         .agg(F.max("probe").alias("probe"))
         .withColumn("first", F.lit(False))
     )

@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,6 +71,13 @@ def test_large_gatherings_are_compared_in_cells(spark, docs, monkeypatch):
     assert {(r.doc_id, r.component_id) for r in shingle_join.shingle_components(docs).collect()} == expected
 
 
+def test_a_chain_through_a_connected_probe_is_found():
+    first, middle, last = (np.arange(n, n + 100, dtype=np.uint64) for n in (0, 10, 20))
+    probes = np.array([True, True, False])
+    assert shingle_join.linked_in_cell([first, middle, last], probes, np.arange(3)) == [(0, 1), (1, 2)]
+    assert shingle_join.linked_in_cell([first, middle, last], probes, np.array([7, 7, 9])) == [(1, 2)]
+
+
 def test_mix_meets_its_targets(docs, rows):
     report = source_mix.mix_report(docs).collect()
     sizes = [len(re.findall(r"[^\x20\x09-\x0D]+", row[1] or "")) for row in rows]
