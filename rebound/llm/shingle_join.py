@@ -303,13 +303,18 @@ def shingle_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """docs without the near duplicates: of each group only the document with the smallest id stays.
 
-    Rows that repeat the id of a document that stays are dropped too, except the first; documents
-    with a NULL id all stay. Columns are unchanged.
+    Of rows that repeat the id of a document that stays, the one with the least hash of its columns
+    stays; documents with a NULL id all stay. Columns are unchanged, whatever their names.
     """
-    found = stored(shingle_components(docs, id_col, text_col).where("doc_id <> component_id").select(F.col("doc_id").alias("_copy")).distinct())
-    kept = docs.join(found, docs[id_col].cast("long") == F.col("_copy"), "left_anti")
-    repeated = stored(docs.groupBy(F.col(id_col).alias("_id")).agg(F.count("*").alias("_n")).where("_n > 1 AND _id IS NOT NULL").select("_id"))
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, kept[id_col] == F.col("_id"), "left_semi").dropDuplicates([id_col])
-    return kept.join(repeated, kept[id_col] == F.col("_id"), "left_anti").unionByName(once)
+    columns = [f"c{i}" for i in range(len(docs.columns))]
+    plain = docs.toDF(*columns)
+    key = columns[docs.columns.index(id_col)]
+    copies = stored(shingle_components(docs, id_col, text_col).where("doc_id <> component_id").select(F.col("doc_id").alias("copy")).distinct())
+    kept = plain.join(copies, F.col(key).cast("long") == F.col("copy"), "left_anti")
+    repeated = stored(plain.groupBy(F.col(key).alias("id")).agg(F.count("*").alias("n")).where("n > 1 AND id IS NOT NULL").select("id"))
+    if not repeated.isEmpty():
+        again = F.col(key) == F.col("id")
+        same = kept.join(repeated, again, "left_semi")
+        first = same.groupBy(key).agg(F.min_by(F.struct(*columns), F.xxhash64(*columns)).alias("row")).select("row.*")
+        kept = kept.join(repeated, again, "left_anti").unionByName(first)
+    return kept.toDF(*docs.columns)

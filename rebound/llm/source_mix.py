@@ -110,11 +110,12 @@ def mix_sources(
     sizes = stored(
         docs.select(F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), hash_place(F.col(id_col)).alias("place"))
     )
-    plan = mix_thresholds(sizes, weights, max_repeats).select(F.struct("source", "whole_copies", "cut").alias("_mix"))
-    joined = docs.join(plan, docs[source_col].eqNullSafe(F.col("_mix.source")))
-    copies = (F.col("_mix.whole_copies") + F.when(hash_place(docs[id_col]) < F.col("_mix.cut"), 1).otherwise(0)).cast("int")
-    repeats = F.explode(F.array_repeat(F.lit(True), copies)).alias("_copy")
-    return joined.select(*[docs[c] for c in docs.columns], repeats).drop("_copy")
+    columns = [f"c{i}" for i in range(len(docs.columns))]
+    of = dict(zip(docs.columns, columns, strict=True))
+    plan = mix_thresholds(sizes, weights, max_repeats)
+    joined = docs.toDF(*columns).join(plan, F.col(of[source_col]).eqNullSafe(F.col("source")))
+    repeats = F.explode(F.array_repeat(F.lit(True), copies_taken(hash_place(F.col(of[id_col])))))
+    return joined.select(*columns, repeats.alias("copy")).drop("copy").toDF(*docs.columns)
 
 
 def mix_report(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: float = 3) -> DataFrame:

@@ -97,8 +97,8 @@ def _rolling_shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray
     """Word hashes, the hash of the five words from each word on, and for each row its first word."""
     words, bounds = word_hashes(data, offsets)
     joined = words.copy()
-    for i in range(1, SHINGLE_WORDS):
-        joined[: len(words) - i] = joined[: len(words) - i] * _STEP + words[i:]
+    for i in range(1, min(SHINGLE_WORDS, len(words))):
+        joined[:-i] = joined[:-i] * _STEP + words[i:]
     return words, mix(joined), bounds
 
 
