@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebound.llm import language_id, license_scan, markov_scores, piece_codec, shingle_join, source_mix, token_counts, vector_dedup, vector_search
+from rebound.llm import (
+    infilling, language_id, license_scan, markov_scores, page_text, piece_codec, shingle_join, source_divergence, source_mix, token_counts,
+    vector_dedup, vector_search,
+)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -67,3 +70,18 @@ def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log probability of every document; one document in seven is held out from training."""
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2
     return markov_scores.score_texts(_table(spark, source_dir, "documents"), held_out)
+
+
+def source_word_use(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart in their use of words, and each one's 10 most telling terms."""
+    return source_divergence.audit_sources(_table(spark, source_dir, "documents"), min_docs=10, top=10)
+
+
+def page_main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract_texts(_table(spark, source_dir, "pages"))
+
+
+def infilling_examples(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A fill-in-the-middle example for every document, with digests of its output and of the text restored from it."""
+    return infilling.example_digests(infilling.infill_texts(_table(spark, source_dir, "documents")))

@@ -34,11 +34,12 @@ _BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * _STEP)
 _POWERS = np.cumprod(np.full(1 << 16, 0xD6E8FEB86659FD93, np.uint64))
 
 
-def text_chunks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Cut a text column into chunks: first row, UTF-8 bytes, and row offsets into them.
+def text_chunks(texts: pa.Array | pa.ChunkedArray, size: int | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Cut a text column into chunks of about size bytes: first row, UTF-8 bytes, and row offsets into them.
 
     NULL texts count as empty.
     """
+    size = size or CHUNK_BYTES
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -49,7 +50,7 @@ def text_chunks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nda
     data = np.frombuffer(data_buffer or b"", np.uint8)
     row = 0
     while row < len(texts):
-        end = int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, side="right")) - 1
+        end = int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1
         end = min(max(end, row + 1), len(texts))
         yield row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
