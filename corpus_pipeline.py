@@ -17,10 +17,13 @@ from rebound.llm.source_mix import mix_sources
 from rebound.llm.tables import stored
 
 PIECE_MODEL = "piece_bpe_32k.model"
+#: Rows that Spark sends to Python at a time. Whole texts are long, and its own 10,000 would fill the executors.
+BATCH_ROWS = "1000"
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text is in no language."""
+    """Drop documents whose text is in no language. The small batches hold for all later stages too."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return keep_known_languages(docs)
 
 
