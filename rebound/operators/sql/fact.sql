@@ -25,6 +25,7 @@ SELECT
     CAST(date_trunc('month', timezone('UTC', o.created_at)) AS DATE) AS order_month,
     strftime(CAST(date_trunc('month', timezone('UTC', o.created_at)) AS DATE), '%Y-%m-%d') AS month,
     CAST(round(CAST(CAST(oi.sale_price AS VARCHAR) AS DECIMAL(38, 22)), 2) * 100 AS BIGINT) AS cents,
+    oi.returned_at AS item_returned_at,
     p.department,
     p.distribution_center_id,
     u.traffic_source,

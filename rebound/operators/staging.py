@@ -31,8 +31,9 @@ def filter_valid_items(order_items: DataFrame) -> DataFrame:
     return order_items.where(F.col("id").isNotNull())
 
 
-def item_columns(order_items: DataFrame) -> DataFrame:
-    """Kept items with the item columns the fact table carries."""
+def item_columns(order_items: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Kept items with the item columns the fact table carries, plus any
+    ``extra`` ones, whose names get the prefix ``item_``."""
     return filter_valid_items(order_items).select(
         F.col("id").alias("order_item_id"),
         "order_id",
@@ -41,6 +42,7 @@ def item_columns(order_items: DataFrame) -> DataFrame:
         "product_id",
         F.col("sale_price").alias("_sale_price"),
         "user_id",
+        *[F.col(c).alias(f"item_{c}") for c in extra],
     )
 
 
@@ -138,12 +140,14 @@ def stg_order_items(
     detect_skew: bool = True,
     product_extra: Sequence[str] = (),
     user_extra: Sequence[str] = (),
+    item_extra: Sequence[str] = (),
 ) -> DataFrame:
     """Build the fact table from the four source tables.
 
-    ``product_extra`` and ``user_extra`` name further product and account
-    columns to carry after the 21 fact columns (for reports by an attribute
-    the fact does not hold).
+    ``product_extra``, ``user_extra`` and ``item_extra`` name further product,
+    account and item columns to carry after the 21 fact columns (for reports
+    by an attribute the fact does not hold); item columns get the prefix
+    ``item_``.
 
     The three lookups are left joins on the item's ``order_id``,
     ``product_id`` and ``user_id``. Join strategy is left to Spark (a side
@@ -154,13 +158,13 @@ def stg_order_items(
     count and one small aggregate, reused while the input files are the
     same).
     """
-    items = item_columns(order_items)
+    items = item_columns(order_items, item_extra)
     if hot_keys is None:
         hot_keys = cached_hot_keys(items, JOIN_KEYS, source=order_items) if detect_skew else {}
     joined = join_orders(items, orders, hot_keys.get("order_id"))
     joined = join_products(joined, products, hot_keys.get("product_id"), product_extra)
     joined = join_users(joined, users, hot_keys.get("user_id"), user_extra)
-    return project_rename(joined, [*product_extra, *user_extra])
+    return project_rename(joined, [*product_extra, *user_extra, *[f"item_{c}" for c in item_extra]])
 
 
 def current_order_items(order_items: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rebound.operators import marts, quality, reports, staging
+from rebound.operators import customers, marts, models, outlook, pairs, quality, reports, staging
 from rebound.plans import refresh
 from rebound.plans.warehouse import read_sources, source_fingerprint, source_store
 from rebound.schemas import FACT_PARTITION_COLUMN, FACT_TABLE, RAW_TABLES, SOURCE_SCHEMAS
@@ -262,6 +262,59 @@ def current_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     return staging.current_order_items(read_sources(spark, source_dir)["order_items"])
 
 
+# -- outlook: what is still to come, and why rates move -------------------
+
+
+def _fact_with_item_return(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows built in-plan with the item's own return time, ``item_returned_at``."""
+    s = read_sources(spark, source_dir)
+    return staging.stg_order_items(
+        s["order_items"], s["customer_orders"], s["products"], s["users"], item_extra=["returned_at"]
+    )
+
+
+def item_return_delay_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from order to return per order month, by each item's own return time."""
+    return outlook.item_return_delay_by_month(_fact_with_item_return(spark, source_dir))
+
+
+def return_rate_projection(
+    spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2026, 1, 1)
+) -> DataFrame:
+    """The return rate each order month will end with, as far as known on ``as_of``."""
+    return outlook.return_rate_projection(_fact_with_item_return(spark, source_dir), as_of)
+
+
+def return_rate_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each monthly change of the return rate, split into rate and mix effects by category."""
+    return outlook.return_rate_drivers(marts.category_month_trend(build_fact(spark, source_dir)))
+
+
+def return_rate_breaks(spark: SparkSession, source_dir: str, min_items: int = 10) -> DataFrame:
+    """Per product the day from which it came back more often than before."""
+    return outlook.return_rate_breaks(build_fact(spark, source_dir), min_items)
+
+
+def customer_history_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order with the return rate its customer had just before placing it."""
+    return customers.customer_history_as_of(_fact_with_item_return(spark, source_dir))
+
+
+def products_returned_together(spark: SparkSession, source_dir: str, min_support: int = 3) -> DataFrame:
+    """Pairs of products that come back together more often than pairs usually do."""
+    return pairs.products_returned_together(build_fact(spark, source_dir), min_support)
+
+
+def return_risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The probability of being returned for every item still under way."""
+    return models.return_risk_scores(build_fact(spark, source_dir))
+
+
+def fair_sku_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every product's return rate, blended with what is typical of the catalogue."""
+    return models.fair_sku_rates(build_fact(spark, source_dir))
+
+
 # -- data quality over the sources ---------------------------------------
 
 

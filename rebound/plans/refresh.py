@@ -20,15 +20,17 @@ and is written as a work table of the run, and the marts are cut from it.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rebound.operators import marts, staging
 from rebound.schemas import (
-    FACT,
     FACT_PARTITION_COLUMN,
     FACT_TABLE,
     MART_TABLES,
@@ -174,14 +176,43 @@ def refresh_marts(spark: SparkSession, store: TableStore, *, min_items: int = 10
     if entry is None:
         raise LookupError(f"no stored fact table under {store.root}")
     run = _Run(store, "marts-" + _stamp(), {})
-    _mart_steps(run, store, layout.read_fact(spark, entry.path), min_items)
+    _mart_steps(run, store, current_fact(store), min_items)
     return run.commit(MART_TABLES)
 
 
+def month_filter(months: Iterable[dt.date | None]) -> Column:
+    """Whether a row's order month is one of these, NULL included; prunes month folders."""
+    dates = [m for m in months if m is not None]
+    column = F.col(FACT_PARTITION_COLUMN)
+    return F.coalesce(column.isin(dates), F.lit(False)) | (column.isNull() if None in months else F.lit(False))
+
+
+def current_fact(store: TableStore) -> DataFrame:
+    """The stored fact table as it is now: its last whole version, with the months that later
+    increments replaced (see ``rebound.plans.increment``) read from theirs instead."""
+    entries = [e for e in store.log() if e.state == COMMITTED]
+    whole = next((e for e in reversed(entries) if e.table_name == FACT_TABLE), None)
+    if whole is None:
+        raise LookupError(f"no stored fact table under {store.root}")
+    replaced = {}
+    for e in entries:
+        if e.table_name.startswith(f"{FACT_TABLE}/") and e.commit_id > whole.commit_id:
+            month = e.table_name.rsplit("/", 1)[1]
+            replaced[dt.date.fromisoformat(month) if month != "NULL" else None] = e.path
+    fact = layout.read_fact(store.spark, whole.path)
+    if not replaced:
+        return fact
+    parts = [fact.where(~month_filter(list(replaced)))]
+    for path in sorted(set(replaced.values())):
+        months = [m for m, p in replaced.items() if p == path]
+        parts.append(layout.read_fact(store.spark, path).where(month_filter(months)))
+    return reduce(DataFrame.union, parts)
+
+
 def read_table(store: TableStore, name: str) -> DataFrame:
     """A stored table's current version, typed where the schema is known."""
     if name == FACT_TABLE:
-        return store.read(name, FACT)
+        return current_fact(store)
     for src, raw in RAW_TABLES.items():
         if raw == name:
             return store.read(name, SOURCE_SCHEMAS[src])

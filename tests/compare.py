@@ -43,7 +43,12 @@ def sort_key(row: tuple):
     return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
 
 
-def assert_same(spark_result, duck_result, *, ordered: bool = False):
+def _close(a, b) -> bool:
+    """Equal, or doubles that differ only by the order in which they were summed."""
+    return a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9))
+
+
+def assert_same(spark_result, duck_result, *, ordered: bool = False, unrounded: bool = False):
     s_cols, s_rows = spark_result
     d_cols, d_rows = duck_result
     assert s_cols == d_cols
@@ -52,4 +57,4 @@ def assert_same(spark_result, duck_result, *, ordered: bool = False):
         d_rows = sorted(d_rows, key=sort_key)
     assert len(s_rows) == len(d_rows)
     for a, b in zip(s_rows, d_rows):
-        assert a == b, (a, b)
+        assert a == b or (unrounded and all(map(_close, a, b))), (a, b)

@@ -24,6 +24,15 @@ ORDERED = {
     "top_customers_by_returns",
 }
 
+# Reports with doubles that are not rounded; their other columns form a key.
+UNROUNDED = {
+    "item_return_delay_by_month",
+    "return_rate_projection",
+    "return_rate_drivers",
+    "return_rate_breaks",
+    "products_returned_together",
+}
+
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", available())
@@ -31,4 +40,4 @@ def test_job_matches_reference_sql(spark, name, folder):
     src = data_dir(folder)
     result = spark_rows(getattr(jobs, name)(spark, src))
     expected = duckdb_rows(src, reference_sql(name))
-    assert_same(result, expected, ordered=name in ORDERED)
+    assert_same(result, expected, ordered=name in ORDERED, unrounded=name in UNROUNDED)
