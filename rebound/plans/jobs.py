@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from rebound.operators import customers, marts, models, outlook, pairs, quality, reports, staging
-from rebound.plans import refresh
+from rebound.plans import increment, refresh
 from rebound.plans.warehouse import read_sources, source_fingerprint, source_store
 from rebound.schemas import FACT_PARTITION_COLUMN, FACT_TABLE, RAW_TABLES, SOURCE_SCHEMAS
 from rebound.sources import csv_io, layout
@@ -343,10 +343,11 @@ def status_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- landing files, raw tables and stored-fact scans ---------------------
 
 
-def export_source_csv(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Export the four tables as CSV shards into a new landing folder and
-    record it as the current landing export; returns rows per table."""
-    store = source_store(spark, source_dir)
+def export_source_csv(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Export the four tables as CSV shards into a new landing folder (under
+    ``root``, if given) and record it as the current landing export; returns
+    rows per table."""
+    store = source_store(spark, source_dir, root)
     export = export_landing(spark, source_dir, store)
     return export.as_dataframe(spark)
 
@@ -405,9 +406,9 @@ def load_raw_table(spark: SparkSession, store: TableStore, table: str, folder: s
     return spark.read.schema(SOURCE_SCHEMAS[table]).parquet(entry.path)
 
 
-def load_landing_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+def load_landing_table(spark: SparkSession, source_dir: str, table: str, root: str | None = None) -> DataFrame:
     """Load the current landing export of ``table`` into its raw table."""
-    store = source_store(spark, source_dir)
+    store = source_store(spark, source_dir, root)
     return load_raw_table(spark, store, table, current_landing(store)[table])
 
 
@@ -442,9 +443,17 @@ def fact_category_country_scan(
     return layout.fact_category_country_scan(stored_fact(spark, source_dir), category, country)
 
 
-def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild everything from the sources; see ``refresh.full_refresh``."""
-    return refresh.full_refresh(spark, read_sources(spark, source_dir), source_store(spark, source_dir))
+def full_refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild everything from the sources, under ``root`` if given; see
+    ``refresh.full_refresh``."""
+    return refresh.full_refresh(spark, read_sources(spark, source_dir), source_store(spark, source_dir, root))
+
+
+def incremental_refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Bring the stored fact table and marts up to date, rewriting only the
+    order months that changed; see ``rebound.plans.increment``."""
+    store = source_store(spark, source_dir, root)
+    return increment.incremental_refresh(spark, read_sources(spark, source_dir), store)
 
 
 def refresh_marts(spark: SparkSession, source_dir: str) -> DataFrame:

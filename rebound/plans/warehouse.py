@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 import uuid
 from collections.abc import Mapping
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,8 +53,10 @@ def warehouse_root(spark: SparkSession) -> str:
     return shared.rstrip("/") + "/rebound"
 
 
-def source_store(spark: SparkSession, source_dir: str) -> TableStore:
-    """The table store that belongs to one source folder."""
+def source_store(spark: SparkSession, source_dir: str, root: str | None = None) -> TableStore:
+    """The table store at ``root``, or else the one that belongs to the source folder."""
+    if root:
+        return TableStore(spark, root)
     location = source_dir.rstrip("/")
     if "://" not in location:
         location = os.path.abspath(location)
@@ -66,20 +69,18 @@ def source_fingerprint(sources: Mapping[str, DataFrame]) -> str:
     """Identifies a set of inputs by path, length and modification time of
     the files that hold their rows.
 
-    The executors read and combine these; only one number per source comes
+    One row per file is listed, no table data is read, and only one number per source comes
     back. Sources that are not read from files get a fingerprint that no
     other call returns, so nothing stored is ever reused for them.
     """
     h = hashlib.sha1()
     for name in sorted(sources):
-        try:
-            files = sources[name].select(
-                F.col("_metadata.file_path").alias("path"),
-                F.col("_metadata.file_size").alias("length"),
-                F.col("_metadata.file_modification_time").alias("modified"),
-            )
-        except AnalysisException:
+        files = sources[name].inputFiles()
+        if not files:
             return uuid.uuid4().hex[:16]
-        digest = F.sum(F.xxhash64("path", "length", F.unix_micros("modified")).cast("decimal(38,0)"))
-        h.update(f"{name}:{files.distinct().agg(F.count('*'), digest).first()}".encode())
+        # inputFiles gives encoded addresses; the reader wants plain paths, in which some signs are patterns.
+        paths = [re.sub(r"([\[\]{}*?\\])", r"\\\1", unquote(f)) for f in files]
+        listed = sources[name].sparkSession.read.format("binaryFile").load(paths)
+        digest = F.sum(F.xxhash64("path", "length", F.unix_micros("modificationTime")).cast("decimal(38,0)"))
+        h.update(f"{name}:{listed.agg(F.count('*'), digest).first()}".encode())
     return h.hexdigest()[:16]

@@ -27,6 +27,16 @@ def test_fingerprint_follows_a_file_replaced_under_its_name(spark, scratch_dir):
     assert before != source_fingerprint({"t": spark.read.parquet(path)})
 
 
+def test_fingerprint_of_files_with_odd_names(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "a b%20[1]{x}é*", "t.parquet")
+    os.makedirs(os.path.dirname(path))
+    spark.range(3).toPandas().to_parquet(path)
+    spark.range(3).toPandas().to_parquet(os.path.join(scratch_dir, "other.parquet"))
+    read = spark.read.parquet(scratch_dir, recursiveFileLookup=True)
+    assert len(read.inputFiles()) == 2
+    assert source_fingerprint({"t": read}) == source_fingerprint({"t": read})
+
+
 def test_inputs_without_files_never_match(spark):
     rows = spark.createDataFrame([(1,)], "id long")
     assert source_fingerprint({"t": rows}) != source_fingerprint({"t": rows})

@@ -288,3 +288,39 @@ def test_return_delay_by_month(spark):
         ("2024-01-01", 3, 2, 1.5, 2.0, 0),
         ("2024-02-01", 2, 2, 15.5, 31.0, 1),
     ]
+
+
+def test_audit_counts_worked_by_hand(spark):
+    items = spark.createDataFrame(
+        [(1, 10, 1, 1, "5.0"), (1, 10, 1, 1, "5.0"), (2, 11, 9, None, "free"), (None, 12, 1, 7, "NaN"), (3, None, 9, 7, None)],
+        "id long, order_id long, product_id long, user_id long, sale_price string",
+    )
+    orders = spark.createDataFrame([(10, "2024-01-01"), (10, "soon"), (11, None), (None, "2024-01-01")], "order_id long, created_at string")
+    products = spark.createDataFrame([(1, 2.0), (2, float("inf")), (3, None)], "id long, retail_price double")
+    users = spark.createDataFrame([(1,), (1,), (1,)], "id long")
+    found = {(r.table_name, r.check_name): r.violations for r in quality.audit_sources(items, orders, products, users).collect()}
+    assert found == {
+        ("order_items", "null_id"): 1,  # the fourth row
+        ("order_items", "duplicate_id"): 2,  # both rows of item 1
+        ("order_items", "unmatched_order_id"): 1,  # order 12; a missing reference is not an unmatched one
+        ("order_items", "unmatched_product_id"): 2,  # product 9, twice
+        ("order_items", "unmatched_user_id"): 2,  # user 7, twice
+        ("order_items", "bad_sale_price"): 2,  # "free" and NaN
+        ("customer_orders", "null_id"): 1,
+        ("customer_orders", "duplicate_id"): 2,
+        ("customer_orders", "bad_created_at"): 1,  # "soon"
+        ("products", "null_id"): 0,
+        ("products", "duplicate_id"): 0,
+        ("products", "bad_retail_price"): 1,  # infinite
+        ("users", "null_id"): 0,
+        ("users", "duplicate_id"): 3,
+    }
+
+
+def test_top_loss_skus_per_category_worked_by_hand(spark):
+    sales = [("Tops", 1, "Tee", True, 5.0), ("Tops", 1, "Tee", False, 5.0), ("Tops", 2, "Shirt", True, 5.0), ("Tops", 2, "Shirt", True, 4.0),
+             ("Tops", 3, "Vest", True, 99.0), ("Tops", 4, "Polo", True, 5.0), ("Tops", 4, "Polo", False, 1.0), (None, 5, "Cap", False, 3.0), (None, 5, "Cap", False, 3.0)]
+    fact = spark.createDataFrame(sales, "product_category string, product_id long, product_name string, is_returned boolean, sale_price double")
+    found = reports.top_loss_skus_per_category(fact, k=2, min_items=2).collect()
+    # The vest lost most but sold once only; tee and polo tie at 5.00, and the smaller id ranks first.
+    assert [(r.product_category, r.product_id, r.revenue_lost, r.loss_rank) for r in found] == [(None, 5, 0.0, 1), ("Tops", 2, 9.0, 1), ("Tops", 1, 5.0, 2)]
