@@ -42,6 +42,36 @@ def item_return_delay_by_month(fact: DataFrame, late_days: int = 30) -> DataFram
     return out.orderBy(F.asc_nulls_first("month"))
 
 
+def delay_summaries(fact: DataFrame, k: int = 1000) -> DataFrame:
+    """One small summary of the days to return per order month: order_month, dated_returns and a sketch.
+
+    ``fact`` carries ``item_returned_at``. The sketch (KLL) takes some tens of kilobytes whatever the month's
+    sales, and sketches of several months merge into that of all their returns. With this ``k`` the rank of a quantile is
+    off by less than 0.5% of the returns.
+    """
+    days = F.when(F.col("is_returned"), (F.unix_micros("item_returned_at") - F.unix_micros("order_date")) / MICROS_PER_DAY)
+    return fact.where(F.col("order_month").isNotNull()).groupBy("order_month").agg(
+        F.count(days).alias("dated_returns"), F.kll_sketch_agg_double(days, k).alias("sketch")
+    )
+
+
+def rolling_delay_quantiles(summaries: DataFrame, months: int = 12) -> DataFrame:
+    """Median and 90th percentile of days to return over rolling windows, from ``delay_summaries`` alone.
+
+    Each month's window ends with it and reaches back over ``months`` calendar months. Every summary is handed to the
+    windows that it belongs to and merged there; windows that end in a month without sales are left out.
+    """
+    ends = F.explode(F.sequence("order_month", F.add_months("order_month", months - 1), F.make_ym_interval(months=F.lit(1)))).alias("end")
+    windows = summaries.select(ends, "dated_returns", F.when(F.col("dated_returns") > 0, F.col("sketch")).alias("sketch"))
+    merged = windows.join(summaries.select(F.col("order_month").alias("end")), "end").groupBy("end").agg(
+        F.sum("dated_returns").alias("dated_returns"), F.kll_merge_agg_double("sketch").alias("sketch")
+    )
+    quantile = lambda q: F.when(F.col("dated_returns") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(q)))
+    return merged.select(
+        month_text("end").alias("month"), "dated_returns", quantile(0.5).alias("median_delay_days"), quantile(0.9).alias("p90_delay_days")
+    ).orderBy("month")
+
+
 def return_rate_projection(fact: DataFrame, as_of: dt.date) -> DataFrame:
     """The return rate each order month will end with, from how earlier months grew at the same age.
 

@@ -278,6 +278,17 @@ def item_return_delay_by_month(spark: SparkSession, source_dir: str) -> DataFram
     return outlook.item_return_delay_by_month(_fact_with_item_return(spark, source_dir))
 
 
+def return_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median and 90th percentile of days to return over a rolling year.
+
+    Stores one small summary per order month as ``summary.return_delays`` and
+    answers every window from these alone.
+    """
+    summaries = outlook.delay_summaries(_fact_with_item_return(spark, source_dir))
+    entry = source_store(spark, source_dir).save(summaries, "summary.return_delays")
+    return outlook.rolling_delay_quantiles(spark.read.parquet(entry.path))
+
+
 def return_rate_projection(
     spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2026, 1, 1)
 ) -> DataFrame:
