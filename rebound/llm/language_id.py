@@ -96,7 +96,8 @@ def text_evidence(text: Column, model: TextModel, spark) -> Column:
             parts += [list(x) if ok else None for x, ok in zip(sums, some, strict=True)]
         return pa.array(parts, pa.list_(pa.float64()))
 
-    return measure(text)
+    # Otherwise Spark would measure every text once more for each filter on the result, in a worker of its own.
+    return measure.asNondeterministic()(text)
 
 
 def _shares(counts: DataFrame, keys: list[str], parent: Column, languages: int, name: str) -> DataFrame:

@@ -28,7 +28,7 @@ SPACE = "▁"
 #: Words: letters or other signs, with the space marks before them. No piece reaches across two words.
 WORD_PATTERN = re.compile(f"{SPACE}*(?:[^\\W\\d_²]+|(?:(?![{SPACE}\n])[\\W\\d_²])+)|{SPACE}+|\n")
 #: Encoded words that a worker process keeps between its tasks.
-CACHE_WORDS = 250_000
+CACHE_WORDS = 100_000
 #: Checked pairs of neighbouring pieces that a worker process keeps.
 BORDERS = 250_000
 
