@@ -18,7 +18,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rebound.operators import customers, marts, models, outlook, pairs, quality, reports, staging
+from rebound.operators import accounts, customers, marts, models, outlook, pairs, quality, reports, staging
 from rebound.plans import increment, refresh
 from rebound.plans.warehouse import read_sources, source_fingerprint, source_store
 from rebound.schemas import FACT_PARTITION_COLUMN, FACT_TABLE, RAW_TABLES, SOURCE_SCHEMAS
@@ -311,6 +311,11 @@ def customer_history_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.customer_history_as_of(_fact_with_item_return(spark, source_dir))
 
 
+def likely_same_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts that probably belong to one person, with the person's smallest account id."""
+    return accounts.likely_same_customer(read_sources(spark, source_dir)["users"])
+
+
 def products_returned_together(spark: SparkSession, source_dir: str, min_support: int = 3) -> DataFrame:
     """Pairs of products that come back together more often than pairs usually do."""
     return pairs.products_returned_together(build_fact(spark, source_dir), min_support)
