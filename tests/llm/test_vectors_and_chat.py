@@ -28,8 +28,7 @@ def test_links_equal_all_pairs(table, vectors):
     links = units @ units.T >= 0.9
     found = {r.vec_id: r for r in vector_dedup.link_vectors(table).collect()}
     assert len(found) == len(vectors) + 5
-    assert sum(r.n_links for r in found.values()) >= 0.98 * (links.sum() - len(vectors))
-    assert all(found[i].n_links <= links[i].sum() - 1 for i in range(len(vectors)))
+    assert [found[i].n_links for i in range(len(vectors))] == (links.sum(axis=1) - 1).tolist()
     assert all(found[i].n_links == 0 and found[i].kept for i in (1000, 1050, 1100, 1150, 1200))
 
 
@@ -47,6 +46,19 @@ def test_every_link_in_a_large_near_group_is_found(spark, monkeypatch):
         assert {found[i].component_id for i in np.flatnonzero(links > 1000)} == {1500}
 
 
+@pytest.mark.parametrize("length", [3, 18, 32])
+def test_looked_up_cosines_are_as_close_as_promised(length):
+    random = np.random.default_rng(3)
+    vectors = random.normal(size=(2_500, length))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    quantiser = vector_dedup.fit_quantiser(vectors[:1_000] * 1e200, 20)
+    lists = (units @ quantiser.centroids.T).argmax(axis=1)
+    codes, errors = quantiser.encode(units, lists)
+    found = np.concatenate(list(quantiser.look_up(units[:50], codes, lists)))
+    assert (np.abs(found - units @ units[:50].T) <= errors[:, None] + 1e-4).all()
+    assert errors.mean() < 0.4
+
+
 def test_search_is_exact(table, vectors):
     whole = np.floor(256 * np.concatenate([vectors, np.zeros((1, 16))])).astype(np.int64)
     ids = np.array([*range(len(vectors)), 1050])
