@@ -2,9 +2,9 @@
 
 Words fall into classes by their last three bytes. Latent states emit classes, and within its class a
 word has its smoothed share of the training words. States, transitions and class emissions are trained
-by Baum-Welch: a bounded sample gives the starting point, then every round's expected counts come
-from all training texts, added up across partitions. The score of a text is its exact probability
-under the model, from the scaled forward recursion over the whole text.
+by Baum-Welch: a bounded sample of shorter texts gives the starting point, then every round's expected counts come
+from all training texts, whole and added up across partitions, until their likelihood settles. The
+score of a text is its exact probability under the model, from the scaled forward recursion over the whole text.
 
 Texts are scored in blocks. A block gets the corpus counts of just the words in it, so no task ever
 holds the whole vocabulary.
@@ -22,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rebound.llm.partials import combine_arrays
@@ -34,10 +34,12 @@ CLASS_BITS = 14
 END_CLASS = 1 << CLASS_BITS
 CLASSES = END_CLASS + 1
 END_WORD = 0
-#: Training texts that give the starting point, rounds over them, and rounds over all training texts.
-START_TEXTS, START_ROUNDS, ROUNDS = 1_000, 12, 2
-#: Training reads a text in stretches of this many tokens.
-STRETCH = 128
+#: The starting point comes from so many training texts, none above so many bytes, in so many rounds.
+START_TEXTS, START_TEXT_BYTES, START_ROUNDS = 1_000, 20_000, 12
+#: Training ends when a round over all texts gains less than this a token, in natural log likelihood.
+SETTLED = 0.005
+#: Text bytes trained on at once; a longer text is worked on alone.
+TRAIN_BYTES = 1_000_000
 #: Text bytes in one block of documents.
 BLOCK_BYTES = 12_000_000
 
@@ -49,11 +51,15 @@ class HiddenMarkovModel(NamedTuple):
 
 
 def model_from_counts(counts: np.ndarray) -> HiddenMarkovModel:
-    """The model that expected counts give, lightly smoothed so that nothing is impossible."""
-    start, moves, emits = np.split(counts, [STATES, STATES + STATES**2])
-    moves, emits = moves.reshape(STATES, STATES) + 0.1, emits.reshape(CLASSES, STATES)
-    background = (emits.sum(axis=1, keepdims=True) + 0.5) / (emits.sum() + 0.5 * CLASSES)
-    emits = emits + background * (1 + 0.001 * emits.sum(axis=0))
+    """The model that expected counts give, with a few pseudo-counts so that nothing is impossible.
+
+    The pseudo-counts of emissions follow how often each class occurs in all texts. They are the same in
+    every round, so that rounds can only improve the likelihood weighted with them.
+    """
+    start, moves, emits, _ = np.split(counts, [STATES, STATES + STATES**2, -1])
+    moves, emits = moves.reshape(STATES, STATES) + 0.1, emits.reshape(-1, STATES)
+    background = (emits.sum(axis=1, keepdims=True) + 0.5) / (emits.sum() + 0.5 * len(emits))
+    emits = emits + background * (1 + 0.001 * emits.sum() / STATES)
     return HiddenMarkovModel((start + 0.1) / (start + 0.1).sum(), moves / moves.sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
 
 
@@ -101,55 +107,59 @@ def log_likelihoods(model: HiddenMarkovModel, tokens: np.ndarray, bounds: np.nda
 
 
 def expected_counts(model: HiddenMarkovModel, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Expected starts, moves and emissions of these texts under the model, as one flat array."""
-    cuts = np.concatenate([np.arange(a, b, STRETCH) for a, b in zip(bounds[:-1], bounds[1:], strict=True)] or [np.zeros(0, int)])
-    lengths = np.diff(np.append(cuts, bounds[-1]))
-    opens = np.isin(cuts, bounds[:-1])
+    """Expected starts, moves and emissions of these texts under the model and their log likelihood, as one flat array."""
+    lengths = np.diff(bounds)
     order = np.argsort(-lengths, kind="stable")
-    usual = np.full(STATES, 1 / STATES) @ np.linalg.matrix_power(model.moves, 64)
-    state = np.where(opens[order, None], model.start, usual)
-    forward, places, scales = [], list(_in_step(cuts[order], lengths[order])), []
+    places = list(_in_step(bounds[:-1][order], lengths[order]))
+    given = model.emits[tokens]
+    forward, scales = np.empty_like(given), np.empty((len(tokens), 1))
+    state = np.tile(model.start, (len(order), 1))
     for step, at in enumerate(places):
-        state = (state[: len(at)] @ model.moves if step else state) * model.emits[tokens[at]]
-        scales.append(state.sum(axis=1, keepdims=True))
-        state = state / scales[-1]
-        forward.append(state)
-    moves, likely = np.zeros((STATES, STATES)), np.zeros((len(tokens), STATES))
-    after = np.ones((0, STATES))
-    for step in range(len(places) - 1, -1, -1):
-        at = places[step]
-        behind = np.ones((len(at), STATES))
-        if len(after):
-            arriving = after * model.emits[tokens[places[step + 1]]] / scales[step + 1]
-            moves += forward[step][: len(after)].T @ arriving
-            behind[: len(after)] = arriving @ model.moves.T
-        likely[at] = forward[step] * behind
-        after = behind
-    start = likely[cuts[opens]].sum(axis=0)
-    emits = np.stack([np.bincount(tokens, likely[:, k], CLASSES) for k in range(STATES)], axis=1)
-    return np.concatenate((start, (moves * model.moves).ravel(), emits.ravel()))
+        state = (state[: len(at)] @ model.moves if step else state) * given[at]
+        scale = state.sum(axis=1, keepdims=True)
+        state /= scale
+        forward[at], scales[at] = state, scale
+    given /= scales
+    # From here on, given also holds what follows each token, and behind what follows it alone.
+    behind = np.ones_like(given)
+    for at in reversed(places[1:]):
+        given[at] *= behind[at]
+        behind[at - 1] = given[at] @ model.moves.T
+    inner = np.ones(len(tokens), bool)
+    inner[bounds[:-1]] = False
+    inner = np.flatnonzero(inner)
+    moves = forward[inner - 1].T @ given[inner]
+    forward *= behind
+    emits = np.stack([np.bincount(tokens, forward[:, k], len(model.emits)) for k in range(STATES)], axis=1)
+    return np.concatenate((forward[bounds[:-1]].sum(axis=0), (moves * model.moves).ravel(), emits.ravel(), [np.log(scales).sum()]))
 
 
 def train(texts: DataFrame) -> HiddenMarkovModel:
     """Fit the model on all rows of texts (doc_id, text)."""
-    some = bounded_sample(texts, START_TEXTS, "doc_id").select("text").toPandas()["text"]
-    chunks = [token_classes(data, offsets)[:2] for _, data, offsets in text_chunks(pa.array(some, pa.large_string()))]
+    short = texts.where(F.octet_length("text") <= START_TEXT_BYTES)
+    some = bounded_sample(short, START_TEXTS, "doc_id").select("text").toPandas()["text"]
+    chunks = [token_classes(data, offsets)[:2] for _, data, offsets in text_chunks(pa.array(some, pa.large_string()), TRAIN_BYTES)]
     model = first_model()
     for _ in range(START_ROUNDS if chunks else 0):
         model = model_from_counts(sum(expected_counts(model, tokens, bounds) for tokens, bounds in chunks))
-    size = STATES + STATES**2 + CLASSES * STATES
-    for _ in range(ROUNDS):
+    size = STATES + STATES**2 + CLASSES * STATES + 1
+    before = -np.inf
+    while True:
         current = texts.sparkSession.sparkContext.broadcast(model)
 
         def count(batches: Iterator[pa.RecordBatch], current=current) -> Iterator[np.ndarray]:
             total = np.zeros(size)
             for batch in batches:
-                for _, data, offsets in text_chunks(batch.column(0)):
+                for _, data, offsets in text_chunks(batch.column(0), TRAIN_BYTES):
                     total += expected_counts(current.value, *token_classes(data, offsets)[:2])
             yield total
 
-        model = model_from_counts(combine_arrays(texts.select("text"), count, np.zeros(size)))
-    return model
+        counts = combine_arrays(texts.select("text"), count, np.zeros(size))
+        model, likelihood = model_from_counts(counts), counts[-1]
+        n_tokens = counts[STATES + STATES**2 : -1].sum()
+        if likelihood - before <= SETTLED * n_tokens:
+            return model
+        before = likelihood
 
 
 def _block_words(block: pd.DataFrame) -> pd.DataFrame:
@@ -182,14 +192,9 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     size = given.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = given.withColumn("block", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(size // BLOCK_BYTES + 1)).cast("int"))
 
-    by_word = Window.partitionBy("word")
-    words = blocks.groupBy("block").applyInPandas(_block_words, "block int, word long, class int, count long")
-    words = stored(
-        words.withColumn("total", F.sum("count").over(by_word))
-        .withColumn("first", F.col("block") == F.min("block").over(by_word))
-        .drop("count")
-    )
-    by_class = words.where("first AND total > 0").groupBy("class").agg(F.sum("total").alias("n"), F.count("*").alias("v")).toPandas()
+    words = stored(blocks.groupBy("block").applyInPandas(_block_words, "block int, word long, class int, count long"))
+    totals = stored(words.groupBy("word").agg(F.min("class").alias("class"), F.sum("count").alias("total")))
+    by_class = totals.where("total > 0").groupBy("class").agg(F.sum("total").alias("n"), F.count("*").alias("v")).toPandas()
     room = np.ones(CLASSES)
     room[by_class["class"]] += by_class["n"] + by_class["v"]
     train_tokens, vocabulary = int(by_class["n"].sum()), int(by_class["v"].sum())
@@ -218,4 +223,6 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
 
     kind = given.schema["doc_id"].dataType.simpleString()
     columns = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.groupBy("block").cogroup(words.select("block", "word", "total").groupBy("block")).applyInPandas(score, columns)
+    # A common word has a row in every block; adaptive execution divides its rows among tasks.
+    corpus_words = words.select("block", "word").join(totals.select("word", "total"), "word").select("block", "word", "total")
+    return blocks.groupBy("block").cogroup(corpus_words.groupBy("block")).applyInPandas(score, columns)

@@ -161,6 +161,50 @@ def test_forward_recursion_sums_to_one():
     assert math.isclose(total, 1.0)
 
 
+def test_expected_counts_equal_a_sum_over_all_state_paths():
+    import itertools
+
+    import numpy as np
+
+    random = np.random.default_rng(5)
+    share = lambda *shape: (lambda x: x / x.sum(axis=0))(random.random(shape))
+    model = markov_scores.HiddenMarkovModel(share(markov_scores.STATES), share(markov_scores.STATES, markov_scores.STATES).T, share(4, markov_scores.STATES))
+    texts = [[2], [0, 3, 1, 1], [1, 2, 3]]
+    start, moves, emits, likelihood = np.zeros_like(model.start), np.zeros_like(model.moves), np.zeros_like(model.emits), 0.0
+    for text in texts:
+        paths = {}
+        for path in itertools.product(range(markov_scores.STATES), repeat=len(text)):
+            steps = math.prod(model.moves[a, b] for a, b in itertools.pairwise(path))
+            paths[path] = model.start[path[0]] * steps * math.prod(model.emits[x, s] for x, s in zip(text, path, strict=True))
+        whole = sum(paths.values())
+        likelihood += math.log(whole)
+        for path, p in paths.items():
+            start[path[0]] += p / whole
+            for a, b in itertools.pairwise(path):
+                moves[a, b] += p / whole
+            for x, s in zip(text, path, strict=True):
+                emits[x, s] += p / whole
+    found = markov_scores.expected_counts(model, np.concatenate(texts), np.cumsum([0, *map(len, texts)]))
+    assert np.allclose(found, np.concatenate((start, moves.ravel(), emits.ravel(), [likelihood])))
+
+
+def test_training_never_lowers_the_likelihood():
+    import numpy as np
+
+    random = np.random.default_rng(6)
+    bounds = np.concatenate(([0], np.cumsum(random.integers(1, 300, 40))))
+    # Two kinds of texts, each with classes of its own.
+    tokens = random.integers(0, 50, bounds[-1]) + 50 * (np.searchsorted(bounds, np.arange(bounds[-1]), side="right") % 2)
+    model, found = markov_scores.first_model(), []
+    for _ in range(15):
+        counts = markov_scores.expected_counts(model, tokens, bounds)
+        assert math.isclose(counts[-1], markov_scores.log_likelihoods(model, tokens, bounds).sum())
+        found.append(counts[-1])
+        model = markov_scores.model_from_counts(counts)
+    assert all(b >= a - 1e-6 * abs(a) for a, b in zip(found, found[1:], strict=False))
+    assert found[-1] > found[1] + 0.1 * len(tokens)
+
+
 def test_languages(spark):
     # Invented labelled texts, letters in random order, and rows without any text.
     english, french = "the cat and the other thing were there ", "les chats et une autre chose que nous avons "
