@@ -18,7 +18,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rebound.operators import accounts, customers, marts, models, outlook, pairs, quality, reports, staging
+from rebound.operators import accounts, customers, marts, models, outlook, pairs, quality, reports, restocking, segments, staging
 from rebound.plans import increment, refresh
 from rebound.plans.warehouse import read_sources, source_fingerprint, source_store
 from rebound.schemas import FACT_PARTITION_COLUMN, FACT_TABLE, RAW_TABLES, SOURCE_SCHEMAS
@@ -296,6 +296,25 @@ def return_rate_projection(
     return outlook.return_rate_projection(_fact_with_item_return(spark, source_dir), as_of)
 
 
+def return_delay_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean, median and 90th percentile of days from order to return per product category."""
+    return restocking.return_delay_by_category(_fact_with_item_return(spark, source_dir))
+
+
+def returned_stock_forecast(
+    spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2025, 10, 1)
+) -> DataFrame:
+    """Expected returns of each product in each of the eight weeks from ``as_of``."""
+    return restocking.returned_stock_forecast(_fact_with_item_return(spark, source_dir), as_of)
+
+
+def high_return_segments(
+    spark: SparkSession, source_dir: str, min_items: int = 10, min_score: float = 3.0
+) -> DataFrame:
+    """Combinations of category, brand, country and gender that come back unusually often."""
+    return segments.high_return_segments(build_fact(spark, source_dir), min_items, min_score)
+
+
 def return_rate_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each monthly change of the return rate, split into rate and mix effects by category."""
     return outlook.return_rate_drivers(marts.category_month_trend(build_fact(spark, source_dir)))

@@ -31,6 +31,9 @@ UNROUNDED = {
     "return_rate_drivers",
     "return_rate_breaks",
     "products_returned_together",
+    "return_delay_by_category",
+    "returned_stock_forecast",
+    "high_return_segments",
 }
 
 
