@@ -3,7 +3,7 @@
 Words fall into classes by their last three bytes. Latent states emit classes, and within its class a
 word has its smoothed share of the training words. States, transitions and class emissions are trained
 by Baum-Welch: a bounded sample of shorter texts gives the starting point, then every round's expected counts come
-from all training texts, whole and added up across partitions, until their likelihood settles. The
+from all training texts, added up across partitions, until their likelihood settles. The
 score of a text is its exact probability under the model, from the scaled forward recursion over the whole text.
 
 Texts are scored in blocks. A block gets the corpus counts of just the words in it, so no task ever
@@ -38,8 +38,11 @@ END_WORD = 0
 START_TEXTS, START_TEXT_BYTES, START_ROUNDS = 1_000, 20_000, 12
 #: Training ends when a round over all texts gains less than this a token, in natural log likelihood.
 SETTLED = 0.005
-#: Text bytes trained on at once; a longer text is worked on alone.
-TRAIN_BYTES = 1_000_000
+#: Training reads long texts in stretches of so many tokens, each with so many more on both sides, which
+#: tell the state at its ends.
+STRETCH, CONTEXT = 1_000, 50
+#: Text bytes worked on at once; a longer text is worked on alone.
+WORK_BYTES = 4_000_000
 #: Text bytes in one block of documents.
 BLOCK_BYTES = 12_000_000
 
@@ -106,14 +109,35 @@ def log_likelihoods(model: HiddenMarkovModel, tokens: np.ndarray, bounds: np.nda
     return out
 
 
+def _stretches(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Texts cut into overlapping stretches.
+
+    Returns the place of every token in them, whether it counts there (each token counts once), where
+    the stretches start (plus the total), and which of them open a text.
+    """
+    pieces = -(-np.diff(bounds) // STRETCH)
+    text = np.repeat(np.arange(len(pieces)), pieces)
+    begin = bounds[text] + STRETCH * (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+    end = np.minimum(begin + STRETCH, bounds[text + 1])
+    first, last = np.maximum(begin - CONTEXT, bounds[text]), np.minimum(end + CONTEXT, bounds[text + 1])
+    lengths = last - first
+    starts = np.concatenate(([0], np.cumsum(lengths)))
+    places = np.arange(starts[-1]) + np.repeat(first - starts[:-1], lengths)
+    counts = (places >= np.repeat(begin, lengths)) & (places < np.repeat(end, lengths))
+    return places, counts, starts, begin == bounds[text]
+
+
 def expected_counts(model: HiddenMarkovModel, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Expected starts, moves and emissions of these texts under the model and their log likelihood, as one flat array."""
+    at_text, own, bounds, opens = _stretches(bounds)
+    tokens = tokens[at_text]
     lengths = np.diff(bounds)
     order = np.argsort(-lengths, kind="stable")
     places = list(_in_step(bounds[:-1][order], lengths[order]))
+    usual = model.start @ np.linalg.matrix_power(model.moves, 64)
     given = model.emits[tokens]
-    forward, scales = np.empty_like(given), np.empty((len(tokens), 1))
-    state = np.tile(model.start, (len(order), 1))
+    forward, scales = np.empty_like(given), np.empty((len(tokens), 1), given.dtype)
+    state = np.where(opens[order, None], model.start, usual)
     for step, at in enumerate(places):
         state = (state[: len(at)] @ model.moves if step else state) * given[at]
         scale = state.sum(axis=1, keepdims=True)
@@ -123,34 +147,38 @@ def expected_counts(model: HiddenMarkovModel, tokens: np.ndarray, bounds: np.nda
     # From here on, given also holds what follows each token, and behind what follows it alone.
     behind = np.ones_like(given)
     for at in reversed(places[1:]):
-        given[at] *= behind[at]
-        behind[at - 1] = given[at] @ model.moves.T
-    inner = np.ones(len(tokens), bool)
+        after = given[at] * behind[at]
+        given[at] = after
+        behind[at - 1] = after @ model.moves.T
+    inner = own.copy()
     inner[bounds[:-1]] = False
     inner = np.flatnonzero(inner)
     moves = forward[inner - 1].T @ given[inner]
     forward *= behind
+    forward *= own[:, None]
     emits = np.stack([np.bincount(tokens, forward[:, k], len(model.emits)) for k in range(STATES)], axis=1)
-    return np.concatenate((forward[bounds[:-1]].sum(axis=0), (moves * model.moves).ravel(), emits.ravel(), [np.log(scales).sum()]))
+    starts = forward[bounds[:-1][opens]].sum(axis=0)
+    return np.concatenate((starts, (moves * model.moves).ravel(), emits.ravel(), [np.log(scales[own]).sum(dtype=np.float64)]))
 
 
 def train(texts: DataFrame) -> HiddenMarkovModel:
     """Fit the model on all rows of texts (doc_id, text)."""
     short = texts.where(F.octet_length("text") <= START_TEXT_BYTES)
     some = bounded_sample(short, START_TEXTS, "doc_id").select("text").toPandas()["text"]
-    chunks = [token_classes(data, offsets)[:2] for _, data, offsets in text_chunks(pa.array(some, pa.large_string()), TRAIN_BYTES)]
+    chunks = [token_classes(data, offsets)[:2] for _, data, offsets in text_chunks(pa.array(some, pa.large_string()), WORK_BYTES)]
     model = first_model()
     for _ in range(START_ROUNDS if chunks else 0):
         model = model_from_counts(sum(expected_counts(model, tokens, bounds) for tokens, bounds in chunks))
     size = STATES + STATES**2 + CLASSES * STATES + 1
     before = -np.inf
     while True:
-        current = texts.sparkSession.sparkContext.broadcast(model)
+        # Single precision is enough for counts and halves the time.
+        current = texts.sparkSession.sparkContext.broadcast(HiddenMarkovModel(*(part.astype(np.float32) for part in model)))
 
         def count(batches: Iterator[pa.RecordBatch], current=current) -> Iterator[np.ndarray]:
             total = np.zeros(size)
             for batch in batches:
-                for _, data, offsets in text_chunks(batch.column(0), TRAIN_BYTES):
+                for _, data, offsets in text_chunks(batch.column(0), WORK_BYTES):
                     total += expected_counts(current.value, *token_classes(data, offsets)[:2])
             yield total
 
@@ -205,7 +233,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         corpus = corpus.sort_values("word")
         listed, totals = corpus["word"].to_numpy(), corpus["total"].to_numpy()
         out = []
-        for row, data, offsets in text_chunks(pa.array(block["text"], pa.large_string())):
+        for row, data, offsets in text_chunks(pa.array(block["text"], pa.large_string()), WORK_BYTES):
             tokens, bounds, found = _words(data, offsets)
             counts = totals[np.searchsorted(listed, found)]
             gain = np.log10(counts + 1.0)

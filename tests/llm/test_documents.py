@@ -188,6 +188,19 @@ def test_expected_counts_equal_a_sum_over_all_state_paths():
     assert np.allclose(found, np.concatenate((start, moves.ravel(), emits.ravel(), [likelihood])))
 
 
+def test_cutting_long_texts_hardly_changes_counts(monkeypatch):
+    import numpy as np
+
+    random = np.random.default_rng(8)
+    model, tokens = markov_scores.first_model(), random.integers(0, 90, 7_000)
+    bounds = np.array([0, 1, 400, 4_000, 7_000])
+    cut = markov_scores.expected_counts(model, tokens, bounds)
+    monkeypatch.setattr(markov_scores, "STRETCH", 10_000)
+    whole = markov_scores.expected_counts(model, tokens, bounds)
+    assert np.allclose(cut, whole, rtol=1e-3, atol=1e-3)
+    assert math.isclose(cut[markov_scores.STATES + markov_scores.STATES**2 : -1].sum(), len(tokens))
+
+
 def test_training_never_lowers_the_likelihood():
     import numpy as np
 
