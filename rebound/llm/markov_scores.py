@@ -185,7 +185,7 @@ def train(texts: DataFrame) -> HiddenMarkovModel:
         counts = combine_arrays(texts.select("text"), count, np.zeros(size))
         model, likelihood = model_from_counts(counts), counts[-1]
         n_tokens = counts[STATES + STATES**2 : -1].sum()
-        if likelihood - before <= SETTLED * n_tokens:
+        if not likelihood - before > SETTLED * n_tokens:
             return model
         before = likelihood
 
