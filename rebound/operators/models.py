@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 #: Counts of items, and how many products have each.
 Histogram = tuple[np.ndarray, np.ndarray]
 RISK_FEATURES = ("product_category", "brand", "customer_country", "gender")
+#: Grouped rows that one task reads in each step of a fit. A fit takes many short steps, so it needs few tasks.
+FIT_ROWS = 100_000
 
 
 def return_risk_scores(fact: DataFrame, features: Sequence[str] = RISK_FEATURES, penalty: float = 0.0005) -> DataFrame:
@@ -43,9 +45,9 @@ def return_risk_scores(fact: DataFrame, features: Sequence[str] = RISK_FEATURES,
     under_way = fact.where(status.isin("Shipped", "Processing")).select("order_item_id", "order_id", "user_id", *named.values())
     keys = ["order_item_id", "order_id", "user_id"]
     try:
-        outcomes = [r.label for r in rows.select("label").distinct().collect()]
+        outcomes = dict(rows.groupBy("label").count().collect())
         if len(outcomes) < 2:
-            certain = F.lit(outcomes[0] if outcomes else None).cast("double")
+            certain = F.lit(next(iter(outcomes), None)).cast("double")
             return under_way.select(*keys, certain.alias("return_probability"))
         index, one_hot = [f"_i_{f}" for f in features], [f"_v_{f}" for f in features]
         model = Pipeline(stages=[
@@ -53,7 +55,7 @@ def return_risk_scores(fact: DataFrame, features: Sequence[str] = RISK_FEATURES,
             OneHotEncoder(inputCols=index, outputCols=one_hot, dropLast=False),
             VectorAssembler(inputCols=one_hot, outputCol="features"),
             LogisticRegression(weightCol="n", regParam=2 * penalty, standardization=False, maxIter=1000, tol=1e-12),
-        ]).fit(rows)
+        ]).fit(rows.repartition(math.ceil(sum(outcomes.values()) / FIT_ROWS)))
     finally:
         rows.unpersist()
     return model.transform(under_way).select(*keys, vector_to_array("probability")[1].alias("return_probability"))

@@ -52,6 +52,18 @@ def test_risk_without_two_outcomes(spark, statuses, expected):
     assert [r.return_probability for r in found] == [expected] * 2
 
 
+def test_risk_fit_starts_no_idle_tasks(spark):
+    rows = [(i, 1, 1, ("Returned", "Complete", "Shipped")[i % 3], "Tops", f"b{i * i % 17}", "France", "F") for i in range(90)]
+    spark.sparkContext.setJobGroup("risk fit", "")
+    try:
+        models.return_risk_scores(spark.createDataFrame(rows, SALES))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
+    jobs_run = [status.getJobInfo(job).stageIds for job in status.getJobIdsForGroup("risk fit")]
+    assert np.median([sum(store.lastStageAttempt(s).numCompleteTasks() for s in stages) for stages in jobs_run]) == 1
+
+
 def test_log_rising_equals_sums_of_logarithms():
     for x in (1e-6, 0.3, 1.0, 7.5, 123.4, 9e4):
         found = models.log_rising(x, np.array([1.0, 2.0, 50.0]))
