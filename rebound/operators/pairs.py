@@ -16,7 +16,9 @@ def products_returned_together(fact: DataFrame, min_support: int = 3) -> DataFra
 
     Pairs are only listed where they can matter. Both products must have come back in ``min_support`` orders with
     company, so most products drop out before any pair is formed; pairs are then formed among the returned
-    products of an order, and only for pairs with enough support are the orders counted in which one was kept.
+    products of an order. For pairs with enough support, the orders in which one was kept are counted last: each
+    returned product meets either the products kept in its order or its partners in supported pairs, whichever are
+    fewer. So a product that many others come back with costs no more than the orders it is in.
     """
     lines = fact.where("order_id IS NOT NULL AND product_id IS NOT NULL").groupBy("order_id", "product_id").agg(F.bool_or("is_returned").alias("back"))
     orders = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("d"), F.count_if("back").alias("r"))
@@ -31,13 +33,18 @@ def products_returned_together(fact: DataFrame, min_support: int = 3) -> DataFra
     both = a.join(b, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("both_returned"))
     both = both.where(F.col("both_returned") >= min_support)
 
-    # Orders that hold a supported pair of which one product came back and the other was kept.
-    partners = both.select("product_a", "product_b", F.explode(F.array(
+    # Orders in which x came back and y was kept.
+    partners = both.select(F.explode(F.array(
         F.struct(F.col("product_a").alias("x"), F.col("product_b").alias("y")), F.struct(F.col("product_b").alias("x"), F.col("product_a").alias("y"))
-    )).alias("side")).select("product_a", "product_b", "side.*")
-    one = lines.where("back").select("order_id", F.col("product_id").alias("x")).join(partners, "x")
+    )).alias("side")).select("side.*")
     kept = lines.where("NOT back").select("order_id", F.col("product_id").alias("y"))
-    single = one.join(kept, ["order_id", "y"]).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("one_returned"))
+    one = lines.where("back").select("order_id", F.col("product_id").alias("x")).join(orders.where("r < d"), "order_id")
+    one = one.join(partners.groupBy("x").agg(F.count(F.lit(1)).alias("partners")), "x")
+    by_order = one.where("d - r <= partners").join(kept, "order_id").select("x", "y")
+    by_partner = one.where("d - r > partners").join(partners, "x").join(kept, ["order_id", "y"]).select("x", "y")
+    single = by_order.union(by_partner).groupBy(F.least("x", "y").alias("product_a"), F.greatest("x", "y").alias("product_b")).agg(
+        F.count(F.lit(1)).alias("one_returned")
+    )
 
     found = both.join(single, ["product_a", "product_b"], "left").withColumn("either_returned", F.col("both_returned") + F.coalesce("one_returned", F.lit(0)))
     rate = F.col("both_returned") / F.col("either_returned")
