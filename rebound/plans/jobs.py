@@ -15,6 +15,7 @@ scans. The joins themselves stay, since a repeated key multiplies items.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -387,11 +388,13 @@ def export_source_csv(spark: SparkSession, source_dir: str, root: str | None = N
     return export.as_dataframe(spark)
 
 
-def export_landing(spark: SparkSession, source_dir: str, store: TableStore) -> csv_io.Export:
-    """Export the four tables into a new landing folder and record it."""
+def export_landing(
+    spark: SparkSession, source_dir: str, store: TableStore, names: Iterable[str] = tuple(SOURCE_SCHEMAS)
+) -> csv_io.Export:
+    """Export the named tables, by default all four, into a new landing folder and record it."""
     sources = read_sources(spark, source_dir)
     root = store.new_folder("landing")
-    export = csv_io.export_tables(sources, root)
+    export = csv_io.export_tables({name: sources[name] for name in names}, root)
     store.append_log(
         [(f"landing.{n}", export.folders[n], export.row_counts[n]) for n in export.folders],
         run_id=f"export-{source_fingerprint(sources)}-" + root.rsplit("/", 1)[-1],
@@ -399,15 +402,17 @@ def export_landing(spark: SparkSession, source_dir: str, store: TableStore) -> c
     return export
 
 
-def ensure_landing(spark: SparkSession, source_dir: str) -> dict[str, str]:
-    """The current landing folders if they were exported from these very
-    input files; otherwise a new export's folders."""
+def ensure_landing(spark: SparkSession, source_dir: str, names: Iterable[str] = tuple(SOURCE_SCHEMAS)) -> dict[str, str]:
+    """The current landing folders of the named tables, by default all four.
+
+    Tables that were not exported from these very input files are exported first; the others stay.
+    """
     store = source_store(spark, source_dir)
     marker = f"-{source_fingerprint(read_sources(spark, source_dir))}-"
-    entries = store.current_many(f"landing.{name}" for name in SOURCE_SCHEMAS)
-    if len(entries) == len(SOURCE_SCHEMAS) and all(marker in e.run_id for e in entries.values()):
-        return {name: entries[f"landing.{name}"].path for name in SOURCE_SCHEMAS}
-    return export_landing(spark, source_dir, store).folders
+    entries = store.current_many(f"landing.{name}" for name in names)
+    folders = {e.table_name.removeprefix("landing."): e.path for e in entries.values() if marker in e.run_id}
+    missing = [name for name in names if name not in folders]
+    return folders | export_landing(spark, source_dir, store, missing).folders if missing else folders
 
 
 def ensure_fact_table(spark: SparkSession, source_dir: str) -> str:

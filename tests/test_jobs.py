@@ -9,7 +9,7 @@ from collections import Counter
 
 from rebound.operators import marts, staging
 from rebound.plans import jobs
-from rebound.plans.warehouse import read_sources
+from rebound.plans.warehouse import WAREHOUSE_CONF, read_sources, source_store
 from tests.conftest import data_dir
 
 
@@ -45,3 +45,18 @@ def test_landing_and_fact_are_reused_for_the_same_inputs(spark):
     loaded = jobs.load_landing_table(spark, src, "products")
     source = read_sources(spark, src)["products"].select(*loaded.columns)
     assert Counter(tuple(r) for r in loaded.collect()) == Counter(tuple(r) for r in source.collect())
+
+
+def test_a_load_exports_only_its_own_table(spark, scratch_dir):
+    src = data_dir("odd")
+    previous = spark.conf.get(WAREHOUSE_CONF, None)
+    spark.conf.set(WAREHOUSE_CONF, scratch_dir)
+    try:
+        products = jobs.ensure_landing(spark, src, ["products"])
+        assert list(products) == ["products"]
+        assert [e.table_name for e in source_store(spark, src).log()] == ["landing.products"]
+        every = jobs.ensure_landing(spark, src)
+        assert len(every) == 4
+        assert every["products"] == products["products"]
+    finally:
+        spark.conf.unset(WAREHOUSE_CONF) if previous is None else spark.conf.set(WAREHOUSE_CONF, previous)
