@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NULL_MARKER = "\\N"
+#: A file may have line breaks inside its values, so one task reads it whole.
+ROWS_PER_FILE = 1_000_000
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 
 
@@ -72,7 +74,7 @@ def export_csv(
     folder: str,
     *,
     null_value: str = NULL_MARKER,
-    max_records_per_file: int = 5_000_000,
+    max_records_per_file: int = ROWS_PER_FILE,
 ) -> None:
     """Write every row and column of ``df`` as CSV shards with a header.
 
@@ -197,8 +199,10 @@ def validate_csv_folder(
 
     Files are parsed without a header. A multi-line CSV file is not split,
     so one task reads it start to end and row ids grow through it: a file's
-    header is its row with the smallest id. Headers are found with a per-file
-    aggregate (combined map-side) and joined back to the data rows by file.
+    header is its row with the smallest id. Only headers reach the driver.
+    They tell which types each position may have, so each task counts what
+    does not parse at a position, and only these counts per file are joined
+    with the file's header; data rows are never moved.
     An empty file counts as a file without a proper header. Fields beyond a
     file's header belong to no column.
     """
@@ -210,51 +214,30 @@ def validate_csv_folder(
     for k, v in opts.items():
         reader = reader.option(k, v)
     parsed = reader.csv(folder)
-    rows = parsed.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.monotonically_increasing_id().alias("_row"),
-        F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("fields"),
-    )
-    headers = rows.groupBy("file").agg(
-        F.min("_row").alias("_first"), F.min_by("fields", "_row").alias("header")
-    )
+    rows = parsed.select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("_row"), *parsed.columns)
+    first = [r[0] for r in rows.groupBy("file").agg(F.min("_row")).select("min(_row)").collect()]
+    headers = [(r[0], list(r[1:])) for r in rows.where(F.col("_row").isin(first)).drop("_row").collect()]
     names = sorted(f.name for f in schema.fields)
-    header_names = F.array_sort(F.filter(F.col("header"), lambda x: x.isNotNull()))
-    headers = headers.withColumn("ok", header_names == F.array(*[F.lit(n) for n in names]))
-
-    lookup = headers.select("file", "_first", "header")
-    data = rows.join(lookup, "file").where(F.col("_row") != F.col("_first"))
-
-    types = F.create_map(
-        *[x for f in schema.fields for x in (F.lit(f.name), F.lit(f.dataType.simpleString()))]
-    )
-
-    def bad(pair: Column) -> Column:
-        value, wanted = pair["v"], F.element_at(types, pair["h"])
-        return value.isNotNull() & (
-            ((wanted == "bigint") & value.try_cast("bigint").isNull())
-            | ((wanted == "double") & value.try_cast("double").isNull())
-            | ((wanted == "timestamp") & value.try_cast("timestamp").isNull())
-        )
-
-    zipped = F.arrays_zip(F.col("header").alias("h"), F.col("fields").alias("v"))
-    per_row = data.select(F.size(F.filter(zipped, bad)).alias("bad"))
-    counts = per_row.agg(
-        F.count(F.lit(1)).cast("long").alias("row_count"),
-        F.coalesce(F.sum("bad"), F.lit(0)).cast("long").alias("bad_values"),
-    )
     files = len(parsed.inputFiles())  # the listing also has the empty files, which no task reads
-    file_report = headers.agg(
-        F.lit(files).cast("long").alias("file_count"),
-        F.when(F.count(F.lit(1)) == files, F.coalesce(F.min(F.col("ok").cast("int")), F.lit(1))).otherwise(0).alias("ok"),
-    )
-    totals = counts.select(F.struct("row_count", "bad_values")).scalar()
-    return file_report.select(
+    header_ok = len(headers) == files and all(sorted(n for n in header if n is not None) == names for _, header in headers)
+
+    types = {f.name: f.dataType.simpleString() for f in schema.fields if f.dataType != T.StringType()}
+    checks = sorted({(i, types[n]) for _, header in headers for i, n in enumerate(header) if n in types})
+    bad = [F.col(f"_c{i}").isNotNull() & F.col(f"_c{i}").try_cast(kind).isNull() for i, kind in checks]
+    data = rows.where(~F.col("_row").isin(first))
+    counts = data.groupBy("file").agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(b).alias(f"bad{j}") for j, b in enumerate(bad)])
+    own = [(file, [types.get(header[i]) == kind for i, kind in checks]) for file, header in headers]
+    own_checks = spark.createDataFrame(own, "file string, own array<boolean>")
+    bad_values = sum((F.when(F.col("own")[j], F.col(f"bad{j}")).otherwise(0) for j in range(len(checks))), F.lit(0))
+    return counts.join(own_checks, "file").agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("row_count"),
+        F.coalesce(F.sum(bad_values), F.lit(0)).cast("long").alias("bad_values"),
+    ).select(
         F.lit(table_name).alias("table_name"),
-        "file_count",
-        totals.getField("row_count").alias("row_count"),
-        (F.col("ok") == 1).alias("header_ok"),
-        totals.getField("bad_values").alias("bad_values"),
+        F.lit(files).cast("long").alias("file_count"),
+        "row_count",
+        F.lit(header_ok).alias("header_ok"),
+        "bad_values",
     )
 
 

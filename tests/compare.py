@@ -58,3 +58,10 @@ def assert_same(spark_result, duck_result, *, ordered: bool = False, unrounded:
     assert len(s_rows) == len(d_rows)
     for a, b in zip(s_rows, d_rows):
         assert a == b or (unrounded and all(map(_close, a, b))), (a, b)
+
+
+def rows_shuffled(spark, group):
+    """Rows that the jobs of a job group sent from task to task."""
+    status, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
+    stages = {s for job in status.getJobIdsForGroup(group) for s in status.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(s).shuffleWriteRecords() for s in stages)

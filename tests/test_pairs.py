@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import combinations
 
 from rebound.operators.pairs import products_returned_together
+from tests.compare import rows_shuffled
 
 SALES = "order_id long, product_id long, is_returned boolean"
 
@@ -24,12 +25,6 @@ def expected(rows, min_support=3):
     return {(*pair, either[pair], n) for pair, n in both.items() if n >= min_support and n / either[pair] > p}
 
 
-def rows_shuffled(spark, group):
-    status, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
-    stages = {s for job in status.getJobIdsForGroup(group) for s in status.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(s).shuffleWriteRecords() for s in stages)
-
-
 def test_a_product_with_many_partners_costs_no_more_than_its_orders(spark):
     rows = [(3 * partner + i, product, True) for partner in range(1, 101) for i in range(3) for product in (0, partner)]
     rows += [(order, product, product == 0) for order in range(1000, 3000) for product in (0, 1 + order % 100)]

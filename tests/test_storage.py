@@ -16,6 +16,7 @@ from rebound.operators import staging
 from rebound.schemas import FACT, FACT_CLUSTER_COLUMNS, FACT_PARTITION_COLUMN
 from rebound.sources import csv_io, layout
 from rebound.sources.store import TableStore
+from tests.compare import rows_shuffled
 
 TEXT_SCHEMA = "id bigint, name string, price double, at timestamp, code string"
 
@@ -179,3 +180,19 @@ def test_validate_folder_same_without_broadcast(spark, scratch_dir):
         assert shuffled.collect() == broadcast
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_validation_moves_no_data_rows(spark, scratch_dir):
+    df = spark.range(2000).selectExpr("id", "'a' AS name", "id / 2 AS price")
+    folder = os.path.join(scratch_dir, "t")
+    csv_io.export_csv(df.repartition(3), folder)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.sparkContext.setJobGroup("validation", "")
+    try:
+        report = csv_io.validate_csv_folder(spark, "t", folder, df.schema).collect()[0]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert tuple(report) == ("t", 3, 2000, True, 0)
+    assert rows_shuffled(spark, "validation") < 200
