@@ -161,9 +161,10 @@ def stg_order_items(
     items = item_columns(order_items, item_extra)
     if hot_keys is None:
         hot_keys = cached_hot_keys(items, JOIN_KEYS, source=order_items) if detect_skew else {}
+    # Products come last: their texts are the widest columns, and are then not sent along to the other lookups.
     joined = join_orders(items, orders, hot_keys.get("order_id"))
-    joined = join_products(joined, products, hot_keys.get("product_id"), product_extra)
     joined = join_users(joined, users, hot_keys.get("user_id"), user_extra)
+    joined = join_products(joined, products, hot_keys.get("product_id"), product_extra)
     return project_rename(joined, [*product_extra, *user_extra, *[f"item_{c}" for c in item_extra]])
 
 

@@ -60,3 +60,14 @@ def test_a_load_exports_only_its_own_table(spark, scratch_dir):
         assert every["products"] == products["products"]
     finally:
         spark.conf.unset(WAREHOUSE_CONF) if previous is None else spark.conf.set(WAREHOUSE_CONF, previous)
+
+
+def test_product_texts_are_not_sent_to_the_other_lookups(spark, tables):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        sent = [node for node in _plan(staging.stg_order_items(*tables, detect_skew=False)).split("\n\n") if "hashpartitioning(user_id" in node]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sent
+    assert not any("product_name" in node for node in sent)
