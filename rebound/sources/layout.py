@@ -13,7 +13,7 @@ folder per month, plus one for the NULL month), with rows sorted by
 Rows are range-partitioned on (month, category, country, spread) before the
 write, so each task writes a contiguous slice of that order: about one file
 per task, each covering a narrow key range, which keeps min/max ranges
-tight. ``spread`` is a hash of the row that lets the range partitioner cut a
+tight. ``spread`` are the row's ids, which let the range partitioner cut a
 single hot (month, category, country) value across several tasks instead of
 handing it to one.
 """
@@ -33,13 +33,8 @@ ROWS_PER_FILE = 5_000_000
 def clustered_fact(fact: DataFrame) -> DataFrame:
     """Arrange fact rows for a partitioned, clustered write."""
     order = [FACT_PARTITION_COLUMN, *FACT_CLUSTER_COLUMNS]
-    spread = F.xxhash64("order_item_id", "order_id", "product_id", "user_id", "sale_price")
-    return (
-        fact.withColumn("_spread", spread)
-        .repartitionByRange(*order, "_spread")
-        .sortWithinPartitions(*order)
-        .drop("_spread")
-    )
+    spread = ["order_item_id", "order_id", "product_id", "user_id", "sale_price"]
+    return fact.repartitionByRange(*order, *spread).sortWithinPartitions(*order)
 
 
 def write_options() -> dict:

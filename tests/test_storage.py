@@ -196,3 +196,10 @@ def test_validation_moves_no_data_rows(spark, scratch_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert tuple(report) == ("t", 3, 2000, True, 0)
     assert rows_shuffled(spark, "validation") < 200
+
+
+def test_fact_layout_sends_only_fact_columns(spark, tables):
+    fact = staging.stg_order_items(*tables, detect_skew=False)
+    sent = [node for node in _plan(layout.clustered_fact(fact)).split("\n\n") if "rangepartitioning" in node]
+    assert len(sent) == 1
+    assert f"Input [{len(FACT)}]" in sent[0]
