@@ -107,8 +107,9 @@ def incremental_refresh(
     new = layout.read_fact(spark, path)
     _mart_steps(run, store, before.where(~month_filter(months)).union(new), min_items)
     differences = month_differences(old, new)
-    counts = {r["month"]: r["rows_after"] for r in differences.collect()}
+    rows = differences.collect()
+    counts = {r["month"]: r["rows_after"] for r in rows}
     for month in months:
         run.done[f"{FACT_TABLE}/{month or 'NULL'}"] = (path, counts.get(month and str(month), 0))
     run.commit(list(run.done))
-    return differences
+    return spark.createDataFrame(rows, differences.schema)

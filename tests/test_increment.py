@@ -95,3 +95,11 @@ def test_swapped_nulls_change_a_month(spark):
     full = lambda df: df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in FACT.fields])
     assert increment.changed_months(full(first), full(second)) == [None]
     assert increment.changed_months(full(first), full(first)) == []
+
+
+def test_the_report_compares_the_months_only_once(spark, newest, earlier, scratch_dir):
+    store = TableStore(spark, f"{scratch_dir}/store")
+    increment.rebuild(spark, earlier, store)
+    report = increment.incremental_refresh(spark, newest, store)
+    assert report.inputFiles() == []
+    assert report.count() > 0
