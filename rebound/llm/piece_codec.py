@@ -5,6 +5,7 @@ border between any two neighbours in it, so a forward table needs one entry per
 last piece of the word up to there. Words that begin alike share those entries. The distinct
 words of a batch, each with its space mark, are sorted; going through them in order walks their trie
 depth first, and each word continues from the entries of the prefix it shares with the one before.
+Short words, which are nearly all, take each step together (see piece_grid).
 
 Defined cases: a NULL text is encoded like an empty one, to no ids; characters outside the
 vocabulary become byte pieces; an empty table gives an empty result.
@@ -13,7 +14,7 @@ vocabulary become byte pieces; an empty table gives an empty result.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 from typing import NamedTuple
 
@@ -22,13 +23,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rebound.llm.piece_grid import SHORT, WordGrid
 from rebound.llm.words import text_chunks
 
 SPACE = "▁"
 #: Words: letters or other signs, with the space marks before them. No piece reaches across two words.
 WORD_PATTERN = re.compile(f"{SPACE}*(?:[^\\W\\d_²]+|(?:(?![{SPACE}\n])[\\W\\d_²])+)|{SPACE}+|\n")
 #: Encoded words that a worker process keeps between its tasks.
-CACHE_WORDS = 100_000
+CACHE_WORDS = 200_000
+#: Text bytes encoded at once. Among more words at a time, fewer are distinct.
+TEXT_BYTES = 2_000_000
 #: Checked pairs of neighbouring pieces that a worker process keeps.
 BORDERS = 250_000
 
@@ -183,6 +187,7 @@ class TextCodec:
     def __init__(self, model: PieceModel):
         self.model = model
         self.words = WordEncoder(model)
+        self.grid = WordGrid(model.pieces, model.ids, model.order, model.halves, model.byte_ids)
         self.split = WORD_PATTERN.findall
         self.seen: dict[str, int] = {}
         self.flat = np.zeros(0, np.int32)
@@ -194,25 +199,39 @@ class TextCodec:
         self.beyond_ascii = np.zeros(len(model.pieces), bool)
         self.beyond_ascii[model.byte_ids[128:]] = True
 
+    def keep(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Add encoded words to those seen."""
+        self.seen.update(zip(words, range(len(self.seen), len(self.seen) + len(words)), strict=True))
+        self.flat = np.append(self.flat, ids)
+        self.bounds = np.append(self.bounds, self.bounds[-1] + np.cumsum(sizes))
+
+    def look_up(self, words: Iterable[str], n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of n words seen before in one array, and the number of each word's."""
+        index = np.fromiter(map(self.seen.__getitem__, words), np.int64, n)
+        starts, sizes = self.bounds[index], self.bounds[index + 1] - self.bounds[index]
+        return self.flat[np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)], sizes
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and each text's end in it (after a leading 0)."""
         cut = [self.split(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-        new = set().union(*cut)
-        if len(self.seen) + len(new) > CACHE_WORDS:
+        words = set().union(*cut)
+        new = words.difference(self.seen)
+        if len(self.seen) + len(new) > CACHE_WORDS:  # of the words seen, keep those that came again
+            again = list(words.difference(new))
+            found = self.look_up(again, len(again))
             self.seen, self.flat, self.bounds = {}, self.flat[:0], self.bounds[:1]
-        new = sorted(new.difference(self.seen))
-        if new:
-            found = self.words.encode_words(new)
-            self.seen.update(zip(new, range(len(self.seen), len(self.seen) + len(new)), strict=True))
+            self.keep(again, *found)
+        rest = [word for word in new if len(word) > SHORT or word[:2] == SPACE * 2 or word == SPACE]
+        plain = sorted(new.difference(rest))
+        if plain:
+            self.keep(plain, *self.grid.encode(plain))
+        if rest:
+            found = self.words.encode_words(rest)
             sizes = np.fromiter(map(len, found), np.int64, len(found))
-            self.flat = np.append(self.flat, np.fromiter(chain.from_iterable(found), np.int32, sizes.sum()))
-            self.bounds = np.append(self.bounds, self.bounds[-1] + np.cumsum(sizes))
+            self.keep(rest, np.fromiter(chain.from_iterable(found), np.int32, sizes.sum()), sizes)
         counts = np.fromiter(map(len, cut), np.int64, len(cut))
-        index = np.fromiter(map(self.seen.__getitem__, chain.from_iterable(cut)), np.int64, counts.sum())
-        sizes = self.bounds[index + 1] - self.bounds[index]
-        ends = np.append(0, np.cumsum(sizes))
-        place = np.arange(ends[-1]) - np.repeat(ends[:-1] - self.bounds[index], sizes)
-        return self.flat[place], ends[np.append(0, np.cumsum(counts))]
+        ids, sizes = self.look_up(chain.from_iterable(cut), counts.sum())
+        return ids, np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(counts))]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that these ids stand for."""
@@ -240,7 +259,7 @@ def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _CODECS.get(model_path) or _CODECS.setdefault(model_path, TextCodec(model))
         for batch in batches:
-            for row, _, offsets in text_chunks(batch.column(1)):
+            for row, _, offsets in text_chunks(batch.column(1), TEXT_BYTES):
                 part = batch.slice(row, len(offsets) - 1)
                 texts = part.column(1).to_pylist()
                 ids, ends = codec.encode(texts)

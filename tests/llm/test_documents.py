@@ -133,6 +133,24 @@ def test_piece_ids_equal_the_library_and_decode_again(docs, rows):
     assert Counter((r.doc_id, tuple(r.ids)) for r in found) == Counter((row[0], tuple(library.encode(row[1] or ""))) for row in rows)
 
 
+def test_words_encoded_together_equal_the_library_and_recurring_ones_stay(monkeypatch):
+    sentencepiece = pytest.importorskip("sentencepiece")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    monkeypatch.setattr(piece_codec, "CACHE_WORDS", 900)
+    codec, encoded = piece_codec.TextCodec(piece_codec.read_model(path)), Counter()
+    together = codec.grid.encode
+    monkeypatch.setattr(codec.grid, "encode", lambda words: encoded.update(words) or together(words))
+    dice = random.Random(5)
+    for _ in range(8):  # invented words, some with characters outside the vocabulary, some longer than others
+        words = ["".join(dice.choices("aeinorst" * 4 + "é\0漢😀ж12.,\n", k=dice.randint(1, 60))) for _ in range(200)]
+        texts = [" again " + "  ".join(words[:100]), " ".join(words[100:]) + " again", ""]
+        ids, ends = codec.encode(texts)
+        assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:], strict=False)] == library.encode(texts)
+    assert len(codec.seen) < sum(encoded.values())
+    assert encoded["▁again"] == 1
+
+
 def test_likelihoods(docs, rows):
     held_out = F.col("doc_id") % 5 == 0
     found = markov_scores.score_texts(docs, held_out).collect()
