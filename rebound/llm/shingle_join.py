@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -46,6 +47,8 @@ PERCENT = 75
 COUNT_BITS = 22
 #: Shingles of the documents that are compared in one task at a time.
 CELL_SHINGLES = 1_000_000
+#: Gatherings of up to so many shingles are compared together, about so many shingles at a time.
+PACK_SHINGLES = 100_000
 #: Up to so many classes under one key are paired, more are gathered.
 PAIRED = 16
 #: Sizes of two similar sets differ by a factor of at most 100 / PERCENT, so by less than this one.
@@ -67,7 +70,7 @@ def frequency_levels(docs: DataFrame) -> np.ndarray:
         counts = np.zeros(1 << COUNT_BITS, np.int32)
         for batch in batches:
             for _, data, offsets in text_chunks(batch.column(0)):
-                np.add.at(counts, _slot(all_shingles(data, offsets)), 1)
+                np.add.at(counts, _slot(all_shingles(data, offsets)), np.int32(1))  # many times faster than with an int
         yield counts
 
     counts = combine_arrays(docs.select("text"), count, np.zeros(1 << COUNT_BITS, np.int32))
@@ -175,17 +178,23 @@ def texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("node"), "text").mapInArrow(pick, "node long, text string")
 
 
-def _compare(rows: DataFrame) -> DataFrame:
-    """Links within each cell. rows: centre, cell, node, known (the component so far), probe and text; the centre's row comes first."""
+def links_in_pack(pack: pd.DataFrame) -> pd.DataFrame:
+    """Links (a, b) within each cell of a pack of cells; the texts of all of them are cut into shingles together."""
+    pack = pack.sort_values(["centre", "cell", "first", "node"], ascending=[True, True, False, True], kind="stable")
+    sets = [s for _, data, offsets in text_chunks(pa.array(pack["text"], pa.large_string())) for s in shingle_sets(data, offsets)]
+    ids, probes, known, cells = (pack[name].to_numpy() for name in ("node", "probe", "known", ["centre", "cell"]))
+    bounds = [0, *(np.flatnonzero((cells[1:] != cells[:-1]).any(axis=1)) + 1).tolist(), len(pack)]
+    links = [(ids[a + i], ids[a + j]) for a, b in pairwise(bounds) for i, j in linked_in_cell(sets[a:b], probes[a:b], known[a:b])]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    def compare(cell: pd.DataFrame) -> pd.DataFrame:
-        cell = cell.sort_values(["first", "node"], ascending=[False, True], kind="stable")
-        sets = [s for _, data, offsets in text_chunks(pa.array(cell["text"], pa.large_string())) for s in shingle_sets(data, offsets)]
-        links = linked_in_cell(sets, cell["probe"].to_numpy(), cell["known"].to_numpy())
-        ids = cell["node"].to_numpy()
-        return pd.DataFrame([(ids[i], ids[j]) for i, j in links], columns=["a", "b"], dtype="int64")
 
-    return rows.groupBy("centre", "cell").applyInPandas(compare, "a long, b long")
+def _compare(rows: DataFrame) -> DataFrame:
+    """Links within each cell. rows: pack, centre, cell, node, known (the component so far), probe, first and text; the centre's row comes first.
+
+    All rows of a cell are in one pack. Most cells hold a few short texts, and a call for each would
+    take longer than comparing them.
+    """
+    return rows.groupBy("pack").applyInPandas(links_in_pack, "a long, b long")
 
 
 def divide_by_size(crowded: DataFrame, heads: DataFrame) -> DataFrame:
@@ -242,13 +251,16 @@ def similar_classes(docs: DataFrame, indexed: DataFrame, heads: DataFrame) -> Da
     cells = F.ceil(F.col("total") / CELL_SHINGLES).cast("int")
     member_rows = members.join(sizes.withColumn("cells", cells), "centre")
     centre = F.col("node") == F.col("centre")
+    light = F.col("total") <= PACK_SHINGLES
+    packs = -(-(sizes.where(light).agg(F.sum("total")).first()[0] or 1) // PACK_SHINGLES)
+    alone = F.xxhash64("centre", "cell")
 
     # Every member meets its centre; in a gathering of one cell all members meet.
     own_cell = F.pmod(F.xxhash64("node"), F.col("cells")).cast("int")
     first = member_rows.select(
         "centre", F.explode(F.when(centre, F.sequence(F.lit(0), F.col("cells") - 1)).otherwise(F.array(own_cell))).alias("cell"),
-        "node", F.col("node").alias("known"), centre.alias("first"), F.lit(True).alias("probe"),
-    )
+        "node", F.col("node").alias("known"), centre.alias("first"), F.lit(True).alias("probe"), "total",
+    ).withColumn("pack", F.when(light, F.pmod(F.xxhash64("centre"), F.lit(packs))).otherwise(alone)).drop("total")
     texts = texts_of(docs, members.select("node"))
     links = stored(_compare(first.join(texts, "node")))
     groups = connected_components(links)
@@ -274,7 +286,7 @@ def similar_classes(docs: DataFrame, indexed: DataFrame, heads: DataFrame) -> Da
         asked.unionByName(others)
         .groupBy("centre", (F.col("strip") * F.col("cells") + F.col("column")).alias("cell"), "node", "known")
         .agg(F.max("probe").alias("probe"))
-        .withColumn("first", F.lit(False))
+        .withColumns({"first": F.lit(False), "pack": alone})
     )
     more = stored(_compare(second.join(texts, "node")))
     return connected_components(links.union(more))

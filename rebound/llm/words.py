@@ -79,7 +79,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     first = np.concatenate(([0], np.cumsum(lengths)[:-1]))
     place = np.arange(lengths.sum()) - np.repeat(first, lengths)
     values = _BYTE_VALUE[data[place + np.repeat(starts, lengths)]]
-    values *= _POWERS[place % len(_POWERS)]
+    values *= _POWERS[place & (len(_POWERS) - 1)]
     return mix(np.add.reduceat(values, first))
 
 

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +72,14 @@ def test_large_gatherings_are_compared_in_cells(spark, docs, monkeypatch):
     assert {(r.doc_id, r.component_id) for r in shingle_join.shingle_components(docs).collect()} == expected
 
 
+def test_cells_compared_together_link_only_within_themselves():
+    same, other = "one two three four five six", "quite another text with other words"
+    cells = [(1, 0, 1, same), (1, 0, 2, same), (1, 1, 1, same), (1, 1, 3, other), (4, 0, 4, other), (4, 0, 5, same), (4, 0, 6, other)]
+    pack = pd.DataFrame(cells[::-1], columns=["centre", "cell", "node", "text"])
+    pack = pack.assign(known=pack["node"], first=pack["node"] == pack["centre"], probe=True)
+    assert shingle_join.links_in_pack(pack).to_numpy().tolist() == [[1, 2], [4, 6]]
+
+
 def test_a_chain_through_a_connected_probe_is_found():
     first, middle, last = (np.arange(n, n + 100, dtype=np.uint64) for n in (0, 10, 20))
     probes = np.array([True, True, False])
